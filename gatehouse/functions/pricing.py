@@ -2,7 +2,9 @@
 
 Each rule list is a ``when`` chain: the first match wins and a NULL condition
 never matches.  Inputs are columns of a ticket joined to its active ticket type
-(``type_*``), its active partner (``partner_*``) and its latest transaction.
+(``type_*``), its active partner (``partner_*_ref``) and its latest transaction.
+The shared inputs (gross, name, category, repriced, own channel) are computed
+once by ``base_columns``; the rules read them by name.
 """
 
 from __future__ import annotations
@@ -40,45 +42,59 @@ def own_channel(rules: VenueRules, c=F.col) -> Column:
     return c("sales_channel_id").isin(*rules.own_channels)
 
 
-def partner_name(rules: VenueRules) -> Column:
+def base_columns(rules: VenueRules) -> list[Column]:
+    """Shared inputs of the rules, computed once per row: gross, name, category, flags."""
+    return [
+        gross().alias("_gross"),
+        display_name().alias("_name"),
+        category().alias("_category"),
+        repriced(rules).alias("_repriced"),
+        own_channel(rules).alias("_own"),
+    ]
+
+
+BASE_COLUMNS = ("_gross", "_name", "_category", "_repriced", "_own")
+
+
+def partner_name() -> Column:
     return F.when(F.col("partner_name_ref").isNotNull(), F.col("partner_name_ref")).when(
-        own_channel(rules) & repriced(rules), F.lit("Unattributed Partner")
+        F.col("_own") & F.col("_repriced"), F.lit("Unattributed Partner")
     )
 
 
-def partner_type(rules: VenueRules) -> Column:
+def partner_type() -> Column:
     return (
         F.when(F.col("partner_type_ref").isNotNull(), F.col("partner_type_ref"))
-        .when(own_channel(rules) & repriced(rules), F.lit("unattributed"))
+        .when(F.col("_own") & F.col("_repriced"), F.lit("unattributed"))
         .otherwise(F.lit("unknown"))
     )
 
 
-def net_price(rules: VenueRules) -> Column:
+def net_price() -> Column:
     """Net after commission: the partner's multiplier, the shop price, or gross."""
-    g = gross()
+    g = F.col("_gross")
     has_partner = F.col("partner_name_ref").isNotNull()
     return (
         F.when(g == 0, F.lit(0.0))
-        .when(has_partner & (category() == "adult"), g * F.coalesce(F.col("net_multiplier_adult"), F.lit(1.0)))
+        .when(has_partner & (F.col("_category") == "adult"), g * F.coalesce(F.col("net_multiplier_adult"), F.lit(1.0)))
         .when(has_partner, g * F.coalesce(F.col("net_multiplier_other"), F.lit(1.0)))
-        .when(own_channel(rules) & repriced(rules), F.col("real_price"))
+        .when(F.col("_own") & F.col("_repriced"), F.col("real_price"))
         .otherwise(g)
     )
 
 
 def channel_group(rules: VenueRules) -> Column:
     """Nine business groups, first match wins."""
-    name = F.lower(display_name())
+    name = F.lower(F.col("_name"))
     channel = F.col("sales_channel_id")
     return (
-        F.when(gross() == 0, F.lit("Comp"))
+        F.when(F.col("_gross") == 0, F.lit("Comp"))
         .when(channel.isin(*rules.box_office_channels), F.lit("Retail / Box Office"))
         .when(F.col("partner_type_ref") == "ota", F.lit("OTA"))
         .when(name.contains("pass"), F.lit("Passes"))
         .when(name.contains("voucher") | name.contains("gift"), F.lit("Vouchers"))
         .when(channel == rules.group_channel, F.lit("Groups"))
-        .when((channel == rules.web_channel) & repriced(rules), F.lit("Unattributed Partner"))
+        .when((channel == rules.web_channel) & F.col("_repriced"), F.lit("Unattributed Partner"))
         .when(channel == rules.web_channel, F.lit("Web Sales"))
         .otherwise(F.lit("Other"))
     )
@@ -94,7 +110,7 @@ def cashflow_status() -> Column:
         F.when(ps.isin(*REFUND_STATES), F.lit("refund"))
         .when(ps == "DISPUTE", F.lit("dispute"))
         .when(ps == "AWAITING", F.lit("pending"))
-        .when(ps.isNull() & (gross() == 0), F.lit("comp"))
+        .when(ps.isNull() & (F.col("_gross") == 0), F.lit("comp"))
         .when(ps == "EXTERNAL", F.lit("partner_settlement"))
         .otherwise(F.lit("collected"))
     )

@@ -120,21 +120,21 @@ def priced_tickets(
         .join(active_ticket_types(ticket_types), "ticket_type_id", "left")
         .join(active_partners(partners), "sales_channel_id", "left")
     )
-    g = pricing.gross()
-    return joined.select(
+    based = joined.select("*", *pricing.base_columns(rules))
+    return based.select(
         "*",
-        g.alias("gross_price"),
-        pricing.display_name().alias("display_name"),
-        pricing.category().alias("ticket_category"),
-        pricing.partner_name(rules).alias("partner_name"),
-        pricing.partner_type(rules).alias("partner_type"),
-        pricing.net_price(rules).alias("net_price"),
-        (g == 0).alias("is_complimentary"),
+        F.col("_gross").alias("gross_price"),
+        F.col("_name").alias("display_name"),
+        F.col("_category").alias("ticket_category"),
+        pricing.partner_name().alias("partner_name"),
+        pricing.partner_type().alias("partner_type"),
+        pricing.net_price().alias("net_price"),
+        (F.col("_gross") == 0).alias("is_complimentary"),
         pricing.channel_group(rules).alias("channel_group"),
         pricing.cashflow_status().alias("cashflow_status"),
         pricing.refunded_at().alias("refunded_at"),
         F.coalesce(F.col("partner_commission_rate"), F.lit(0.0)).alias("commission_rate"),
-    )
+    ).drop(*pricing.BASE_COLUMNS)
 
 
 def price_and_classify_tickets(

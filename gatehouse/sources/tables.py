@@ -1,13 +1,15 @@
 """Access to the landed tables of one data folder.
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
-Schemas come from the Parquet footers, so nothing is inferred from values.
+Known tables are read with their fixed schema; nothing is inferred.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.sources.schemas import SCHEMAS
+
 # Tables a data folder may hold.
 RAW_TABLES = (
     "raw_tickets",
@@ -35,7 +37,10 @@ class Landing:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(table_path(self.data_dir, name))
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(SCHEMAS[name])
+            self._frames[name] = reader.parquet(table_path(self.data_dir, name))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
