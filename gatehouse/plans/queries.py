@@ -7,15 +7,22 @@ query can run as is; pass other values as keyword arguments.
 
 from __future__ import annotations
 
-from datetime import date
+import os
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES
-from gatehouse.operators import dedupe, marketing, reports, revenue, tickets
-from gatehouse.sources import budgets, web_reports
+from gatehouse.operators import (
+    audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
+)
+from gatehouse.session import new_run_dir
+from gatehouse.sources import budgets, events, web_reports
+from gatehouse.sources import legacy as legacy_source
 from gatehouse.sources.tables import Landing
+from gatehouse.streaming import documents, webhooks
+from gatehouse.streaming import jobs as stream_jobs
 
 AS_OF = date(2026, 11, 16)
 RANGE_START = date(2026, 10, 1)
@@ -264,3 +271,248 @@ def daily_web_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     return marketing.web_revenue_reconciliation(_last_click(land), land.raw_transactions, _fact(land))
+
+
+# ---- audits ---------------------------------------------------------------
+
+def _latest(land: Landing) -> DataFrame:
+    return dedupe.latest_tickets(land.raw_tickets)
+
+
+def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.price_variance(_latest(Landing(spark, data_dir)))
+
+
+def shop_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return audits.shop_price_summary(_latest(land), dedupe.latest_transactions(land.raw_transactions))
+
+
+def line_item_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.line_item_price_gaps(dedupe.latest_transactions(Landing(spark, data_dir).raw_transactions))
+
+
+def pricing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.pricing_diagnosis(_latest(Landing(spark, data_dir)))
+
+
+def channel_shop_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.channel_shop_matrix(_latest(Landing(spark, data_dir)))
+
+
+def hidden_partner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.hidden_partner_sales(audits.channel_shop_matrix(_latest(Landing(spark, data_dir))))
+
+
+def missing_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.missing_channel_report(_latest(Landing(spark, data_dir)))
+
+
+def channel_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.channel_frequencies(_latest(Landing(spark, data_dir)))
+
+
+def match_partner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return audits.match_partner_ids(land.partners, _latest(land))
+
+
+def sample_per_group(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return audits.sample_per_group(_latest(Landing(spark, data_dir)), n)
+
+
+def ticket_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.ticket_type_catalog(Landing(spark, data_dir).event_docs)
+
+
+def base_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.base_price_conflicts(Landing(spark, data_dir).event_docs)
+
+
+def ticket_type_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return audits.ticket_type_categories(land.ticket_types, land.event_docs)
+
+
+def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return audits.dimension_key_check(land.partners, land.ticket_types, land.venue_events, land.event_docs)
+
+
+# ---- dimensions and channels ---------------------------------------------
+
+def ticket_type_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.ticket_type_sync(Landing(spark, data_dir).event_docs)
+
+
+def event_dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_dimension_sync(Landing(spark, data_dir).event_docs)
+
+
+def unknown_channel_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return channels.unknown_channel_check(_latest(land), land.partners)
+
+
+def unresolved_channels(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return channels.unresolved_channels(channels.unknown_channel_check(_latest(land), land.partners), k)
+
+
+def register_new_root_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return channels.register_new_root_events(land.raw_tickets, land.venue_events, land.event_docs)
+
+
+# ---- loads ----------------------------------------------------------------
+
+def ingest_stats(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Load counts of one batch; by default the batch of the newest ticket row."""
+    land = Landing(spark, data_dir)
+    chosen = batch if batch is not None else maintenance.newest_batch(land.raw_tickets)
+    return maintenance.ingest_stats(
+        {
+            "tickets": (land.raw_tickets, "ticket_id"),
+            "transactions": (land.raw_transactions, "transaction_id"),
+            "scans": (land.raw_scans, "scan_id"),
+        },
+        chosen,
+    )
+
+
+def select_ingest_window(
+    spark: SparkSession, data_dir: str, start: date = date(2026, 11, 15), end: date = date(2026, 11, 15)
+) -> DataFrame:
+    return maintenance.select_ingest_window(Landing(spark, data_dir).raw_tickets, start, end)
+
+
+def parse_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legacy_source.legacy_export_columns(legacy_source.parse_legacy_export(Landing(spark, data_dir).legacy_audit))
+
+
+def _legacy(land: Landing) -> DataFrame:
+    return legacy.legacy_tickets(legacy_source.parse_legacy_export(land.legacy_audit))
+
+
+LEGACY_OUTPUT = (
+    "ticket_id", "event_id", "customer_email_hash", "gross_price", "net_price", "is_complimentary",
+    "channel_group", "purchased_at", "first_checkin_at", "was_redeemed", "refunded_at", "cashflow_status",
+)
+
+
+def legacy_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _legacy(Landing(spark, data_dir)).select(*LEGACY_OUTPUT)
+
+
+def legacy_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return legacy.legacy_history_append(_fact(land), _legacy(land))
+
+
+# ---- pipeline health ------------------------------------------------------
+
+def job_health_from_logs(spark: SparkSession, data_dir: str, now: datetime = monitoring.NOW) -> DataFrame:
+    return monitoring.job_health_from_logs(Landing(spark, data_dir).monitor_entries, now)
+
+
+def transform_run_health(spark: SparkSession, data_dir: str, now: datetime = monitoring.NOW) -> DataFrame:
+    entries = Landing(spark, data_dir).monitor_entries
+    return monitoring.transform_run_health(entries, monitoring.job_health_from_logs(entries, now))
+
+
+def data_freshness(spark: SparkSession, data_dir: str, now: datetime = monitoring.NOW) -> DataFrame:
+    land = Landing(spark, data_dir)
+    return monitoring.data_freshness(
+        {
+            "raw_tickets": (land.raw_tickets, "ingested_at"),
+            "raw_transactions": (land.raw_transactions, "ingested_at"),
+            "raw_scans": (land.raw_scans, "ingested_at"),
+            "web_reports": (land.web_reports, "fetched_at"),
+        },
+        now,
+    )
+
+
+# ---- webhook stream -------------------------------------------------------
+
+def _webhook_secret(secret: str | None = None) -> str:
+    """The webhook signing secret: the argument, else ``GATEHOUSE_WEBHOOK_SECRET``.
+
+    The fallback is the signing secret of the synthetic landing data.
+    """
+    return secret or os.environ.get("GATEHOUSE_WEBHOOK_SECRET", SYNTHETIC_WEBHOOK_SECRET)
+
+
+# Signing secret of the synthetic landing data; real deployments set their own.
+SYNTHETIC_WEBHOOK_SECRET = "whsec_synthetic_4d7e21b9"
+ENVELOPE_FILE = "webhook_envelopes.parquet"
+
+
+def _stream(spark: SparkSession, data_dir: str, secret: str | None = None):
+    land = Landing(spark, data_dir)
+    tables = stream_jobs.WebhookTables(new_run_dir(spark, "webhooks"))
+    stream_jobs.run_webhook_stream(
+        spark, data_dir, tables, _webhook_secret(secret), dedupe.stored_scans(land.raw_scans), file_glob=ENVELOPE_FILE
+    )
+    return land, tables
+
+
+def webhook_envelope_triage(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    _, tables = _stream(spark, data_dir, secret)
+    return tables.read(spark, "triage", stream_jobs.TRIAGE_SCHEMA).drop(stream_jobs.BATCH)
+
+
+def _ticket_changes(tables, spark) -> DataFrame:
+    return tables.read(spark, "ticket_changes")
+
+
+def webhook_ticket_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    land, tables = _stream(spark, data_dir, secret)
+    return stream_jobs.apply_row_changes(_latest(land), _ticket_changes(tables, spark), "ticket_id")
+
+
+def webhook_transaction_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    land, tables = _stream(spark, data_dir, secret)
+    return stream_jobs.apply_row_changes(
+        dedupe.latest_transactions(land.raw_transactions), tables.read(spark, "transaction_changes"), "transaction_id"
+    )
+
+
+def webhook_ticket_type_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    land, tables = _stream(spark, data_dir, secret)
+    return stream_jobs.apply_ticket_type_changes(land.ticket_types, tables.read(spark, "ticket_type_changes"))
+
+
+def webhook_scan_dedupe(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    land, tables = _stream(spark, data_dir, secret)
+    inserted = tables.read(spark, "scans", stream_jobs.SCAN_SINK_SCHEMA).drop(stream_jobs.BATCH)
+    return dedupe.stored_scans(land.raw_scans).select(*stream_jobs.SCAN_COLUMNS).unionByName(inserted).select(
+        "scan_id", "ticket_id", "scan_time", "device_id", "scan_type", "scan_result", "ingested_at"
+    )
+
+
+def live_checkins_by_day(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    _, tables = _stream(spark, data_dir, secret)
+    return stream_jobs.current_checkins_by_day(tables.read(spark, "live_checkins"))
+
+
+def webhook_replay_check(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    land, tables = _stream(spark, data_dir, secret)
+    streamed = stream_jobs.apply_row_changes(_latest(land), _ticket_changes(tables, spark), "ticket_id")
+    accepted = webhooks.triage(land.webhook_envelopes, _webhook_secret(secret)).filter(F.col("outcome") == "accepted")
+    batch = stream_jobs.apply_row_changes(_latest(land), webhooks.ticket_rows(accepted), "ticket_id")
+    return stream_jobs.differing_rows(streamed, batch, "ticket_id")
+
+
+def _triaged(land: Landing, secret: str | None = None) -> DataFrame:
+    return webhooks.triage(land.webhook_envelopes, _webhook_secret(secret))
+
+
+def schema_drift(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    return documents.schema_drift(_triaged(Landing(spark, data_dir), secret))
+
+
+def search_document_fields(
+    spark: SparkSession, data_dir: str, token: str = "shop", prefix: str = "us_", secret: str | None = None
+) -> DataFrame:
+    return documents.search_document_fields(_triaged(Landing(spark, data_dir), secret), token, prefix)
