@@ -17,6 +17,7 @@ from gatehouse.config import DEFAULT_RULES
 from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
+from gatehouse.plans import daily
 from gatehouse.session import new_run_dir
 from gatehouse.sources import budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
@@ -516,3 +517,25 @@ def search_document_fields(
     spark: SparkSession, data_dir: str, token: str = "shop", prefix: str = "us_", secret: str | None = None
 ) -> DataFrame:
     return documents.search_document_fields(_triaged(Landing(spark, data_dir), secret), token, prefix)
+
+
+# ---- scheduled loads ------------------------------------------------------
+
+def daily_catchup_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Merge counts of the daily repair window (the write is ``plans.daily.run_daily_catchup``)."""
+    return daily.merge_stats(daily.catchup_window(Landing(spark, data_dir), as_of))
+
+
+def backfill_history_load(spark: SparkSession, data_dir: str, end: date = AS_OF, months: int = 11) -> DataFrame:
+    """Rows per raw table and weekly chunk of a history backfill (the write is ``plans.daily.run_backfill``)."""
+    chunks = daily.backfill_chunks(Landing(spark, data_dir), end, months)
+    frames = [
+        rows.groupBy("chunk", "backfill_batch").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "chunk", "backfill_batch", "rows"
+        )
+        for name, rows in chunks.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

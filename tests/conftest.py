@@ -8,6 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Collected timestamps are rendered in the process's zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
