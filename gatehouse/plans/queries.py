@@ -453,18 +453,18 @@ def _stream(spark: SparkSession, data_dir: str, secret: str | None = None):
     land = Landing(spark, data_dir)
     tables = stream_jobs.WebhookTables(new_run_dir(spark, "webhooks"))
     stream_jobs.run_webhook_stream(
-        spark, data_dir, tables, _webhook_secret(secret), dedupe.stored_scans(land.raw_scans), file_glob=ENVELOPE_FILE
+        spark, data_dir, tables, _webhook_secret(secret), land.raw_scans, file_glob=ENVELOPE_FILE
     )
     return land, tables
 
 
 def webhook_envelope_triage(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     _, tables = _stream(spark, data_dir, secret)
-    return tables.read(spark, "triage", stream_jobs.TRIAGE_SCHEMA).drop(stream_jobs.BATCH)
+    return tables.read(spark, "triage").drop(stream_jobs.BATCH)
 
 
 def _ticket_changes(tables, spark) -> DataFrame:
-    return tables.read(spark, "ticket_changes")
+    return tables.read(spark, "ticket_changes").drop(stream_jobs.BATCH)
 
 
 def webhook_ticket_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
@@ -475,26 +475,25 @@ def webhook_ticket_upsert(spark: SparkSession, data_dir: str, secret: str | None
 def webhook_transaction_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     land, tables = _stream(spark, data_dir, secret)
     return stream_jobs.apply_row_changes(
-        dedupe.latest_transactions(land.raw_transactions), tables.read(spark, "transaction_changes"), "transaction_id"
+        dedupe.latest_transactions(land.raw_transactions), tables.read(spark, "transaction_changes").drop(stream_jobs.BATCH), "transaction_id"
     )
 
 
 def webhook_ticket_type_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     land, tables = _stream(spark, data_dir, secret)
-    return stream_jobs.apply_ticket_type_changes(land.ticket_types, tables.read(spark, "ticket_type_changes"))
+    return stream_jobs.apply_ticket_type_changes(land.ticket_types, tables.read(spark, "ticket_type_changes").drop(stream_jobs.BATCH))
 
 
 def webhook_scan_dedupe(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     land, tables = _stream(spark, data_dir, secret)
-    inserted = tables.read(spark, "scans", stream_jobs.SCAN_SINK_SCHEMA).drop(stream_jobs.BATCH)
-    return dedupe.stored_scans(land.raw_scans).select(*stream_jobs.SCAN_COLUMNS).unionByName(inserted).select(
+    return stream_jobs.stored_scans_after(tables, spark, land.raw_scans).select(
         "scan_id", "ticket_id", "scan_time", "device_id", "scan_type", "scan_result", "ingested_at"
     )
 
 
 def live_checkins_by_day(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    _, tables = _stream(spark, data_dir, secret)
-    return stream_jobs.current_checkins_by_day(tables.read(spark, "live_checkins"))
+    land, tables = _stream(spark, data_dir, secret)
+    return stream_jobs.live_checkins(tables, spark, land.raw_scans)
 
 
 def webhook_replay_check(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
