@@ -236,12 +236,12 @@ def share_of_total(fact: DataFrame) -> DataFrame:
     Rows are aggregated per group first; the total is a window over the few
     aggregated rows, so no unbounded data meets in one task.
     """
-    groups = fact.groupBy("channel_group").agg(F.sum(money("net_price")).alias("_net"))
-    total = F.sum("_net").over(Window.partitionBy())
+    groups = fact.groupBy("channel_group").agg(F.sum(money("net_price")).cast("double").alias("net"))
+    total = F.sum("net").over(Window.partitionBy())
     return groups.select(
         "channel_group",
-        F.col("_net").cast("double").alias("net"),
-        F.when(total > 0, F.col("_net") * 100 / total).otherwise(F.lit(0)).cast("double").alias("pct_of_total"),
+        "net",
+        F.when(total > 0, F.col("net") * 100.0 / total).otherwise(F.lit(0.0)).alias("pct_of_total"),
     )
 
 
@@ -326,6 +326,6 @@ def trailing_7day_averages(combined: DataFrame) -> DataFrame:
     ).select(
         "activity_date",
         (F.col("t") / 7.0).alias("tickets_7d_avg"),
-        (F.col("n") / 7).cast("double").alias("net_7d_avg"),
+        (F.col("n").cast("double") / 7.0).alias("net_7d_avg"),
         (F.col("c") / 7.0).alias("checkins_7d_avg"),
     )
