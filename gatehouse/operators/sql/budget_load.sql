@@ -20,11 +20,11 @@ parsed AS (
   FROM lines
 ),
 t AS (
-  SELECT budget_date, arg_max(n, line_no) AS budgeted_tickets_sold, arg_max(money, line_no) AS budgeted_net_revenue
+  SELECT budget_date, arg_max_null(n, line_no) AS budgeted_tickets_sold, arg_max_null(money, line_no) AS budgeted_net_revenue
   FROM parsed WHERE sheet = 'tickets' AND budget_date IS NOT NULL GROUP BY budget_date
 ),
 r AS (
-  SELECT budget_date, arg_max(n, line_no) AS budgeted_redemptions
+  SELECT budget_date, arg_max_null(n, line_no) AS budgeted_redemptions
   FROM parsed WHERE sheet = 'redemptions' AND budget_date IS NOT NULL GROUP BY budget_date
 )
 SELECT coalesce(t.budget_date, r.budget_date) AS budget_date, t.budgeted_tickets_sold, r.budgeted_redemptions,

@@ -9,7 +9,7 @@ WITH dated AS (
   FROM web_reports
 ),
 winners AS (
-  SELECT report, report_date, arg_max(load_id, (fetched_at, load_id)) AS load_id
+  SELECT report, report_date, arg_max_null(load_id, (fetched_at, load_id)) AS load_id
   FROM dated WHERE report_date IS NOT NULL GROUP BY report, report_date
 )
 SELECT d.report, d.report_date, d.load_id, d.fetched_at, d.row_index, d.dimension_values, d.metric_values
