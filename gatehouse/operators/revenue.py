@@ -329,3 +329,21 @@ def trailing_7day_averages(combined: DataFrame) -> DataFrame:
         (F.col("n").cast("double") / 7.0).alias("net_7d_avg"),
         (F.col("c") / 7.0).alias("checkins_7d_avg"),
     )
+
+
+def refund_activity(fact: DataFrame) -> DataFrame:
+    """Refunds per refund day, channel group and partner: tickets, orders and the money given back.
+
+    Refunded tickets still count as sales on their purchase day; this view puts
+    the refunds on the day they happened.
+    """
+    return (
+        fact.filter(F.col("refunded_at").isNotNull())
+        .groupBy("refund_date", "channel_group", "partner_name")
+        .agg(
+            F.count(F.lit(1)).alias("refunded_tickets"),
+            F.count_distinct("transaction_id").alias("refunded_orders"),
+            F.sum(money("gross_price")).cast("double").alias("gross_refunded"),
+            F.sum(money("net_price")).cast("double").alias("net_refunded"),
+        )
+    )

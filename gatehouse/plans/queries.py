@@ -148,6 +148,10 @@ def customer_repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.customer_repeat_visits(fact_of(spark, data_dir))
 
 
+def refund_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.refund_activity(fact_of(spark, data_dir))
+
+
 # ---- morning report -----------------------------------------------------
 
 def checkins_on_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF, offset: int = -1) -> DataFrame:
