@@ -105,8 +105,8 @@ SELECT
   CAST(timezone('America/New_York', created_at) AS DATE) AS purchase_date,
   payment_method,
   payment_status,
-  CAST(inner_charge AS DOUBLE) / nullif(CAST(ticket_count AS DOUBLE), 0) AS inner_charge_per_ticket,
-  CAST(outer_charge AS DOUBLE) / nullif(CAST(ticket_count AS DOUBLE), 0) AS outer_charge_per_ticket,
+  CAST(nullif(inner_charge, 0) AS DOUBLE) / nullif(CAST(ticket_count AS DOUBLE), 0) AS inner_charge_per_ticket,
+  CAST(nullif(outer_charge, 0) AS DOUBLE) / nullif(CAST(ticket_count AS DOUBLE), 0) AS outer_charge_per_ticket,
   tx_tax_rate AS tax_rate,
   first_checkin_at IS NOT NULL AS was_redeemed,
   first_checkin_at,

@@ -9,7 +9,7 @@ tables; Catalyst broadcasts them when their size statistics are under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES, VenueRules
@@ -31,6 +31,12 @@ FACT_COLUMNS = (
 )
 
 
+def per_ticket(charge: str) -> Column:
+    """An order's charge spread over its line items; NULL when the charge or the count is NULL or 0."""
+    c = F.col(charge)
+    return F.when(c != 0, safe_div(c, "ticket_count"))
+
+
 def first_checkin(raw_scans: DataFrame) -> DataFrame:
     """Per ticket with an approved scan: first check-in, its device and the check-in count.
 
@@ -199,8 +205,8 @@ def enrich_tickets(
         local_date(F.col("created_at"), rules.zone).alias("purchase_date"),
         "payment_method",
         "payment_status",
-        safe_div("inner_charge", "ticket_count").alias("inner_charge_per_ticket"),
-        safe_div("outer_charge", "ticket_count").alias("outer_charge_per_ticket"),
+        per_ticket("inner_charge").alias("inner_charge_per_ticket"),
+        per_ticket("outer_charge").alias("outer_charge_per_ticket"),
         F.col("transaction_tax_rate").alias("tax_rate"),
         F.col("first_checkin_at").isNotNull().alias("was_redeemed"),
         "first_checkin_at",
