@@ -90,6 +90,47 @@ def build_ticket_fact(
     write_fact(fresh, output)
 
 
+def touched_tickets(land: Landing, since: datetime) -> DataFrame:
+    """Ticket ids whose fact row may have changed: new ticket rows, order rows or scans since ``since``."""
+    recent = F.col("ingested_at") >= F.lit(since)
+    by_ticket = land.raw_tickets.filter(recent).select("ticket_id")
+    orders = land.raw_transactions.filter(recent).select("transaction_id").distinct()
+    by_order = land.raw_tickets.join(orders, "transaction_id", "left_semi").select("ticket_id")
+    by_scan = land.raw_scans.filter(recent).select("ticket_id")
+    return by_ticket.unionByName(by_order).unionByName(by_scan).distinct()
+
+
+def build_ticket_fact_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    current: str,
+    since: datetime,
+    rules: VenueRules = DEFAULT_RULES,
+) -> None:
+    """Upsert only the tickets touched since the last build into the current fact.
+
+    Every raw table is still scanned, but only the touched tickets, their orders
+    and their scans are shuffled and joined, so a day's work grows with the day's
+    changes, not with all history.  Dimensions must be unchanged since the last
+    build; after a dimension change run ``build_ticket_fact``.
+    """
+    _distinct_paths(current, output)
+    land = Landing(spark, data_dir)
+    check_dimension_keys(land)
+    touched = touched_tickets(land, since)
+    raw_tickets = land.raw_tickets.join(touched, "ticket_id", "left_semi")
+    orders = raw_tickets.select("transaction_id").distinct()
+    fresh = tickets.enrich_tickets(
+        raw_tickets,
+        land.raw_transactions.join(orders, "transaction_id", "left_semi"),
+        land.raw_scans.join(touched, "ticket_id", "left_semi"),
+        land.ticket_types, land.partners, land.venue_events, land.event_docs, rules,
+    )
+    merged = maintenance.upsert_by_key(spark.read.parquet(current).select(*fresh.columns), fresh, "ticket_id")
+    write_fact(merged, output)
+
+
 def append_legacy_history(
     spark: SparkSession, data_dir: str, current: str, output: str, rules: VenueRules = DEFAULT_RULES
 ) -> None:

@@ -103,3 +103,22 @@ def test_dimension_check_fails_the_load_on_duplicate_active_keys(spark, odd, scr
         assert "partners" in str(err) or "ticket_types" in str(err)
         return
     raise AssertionError("expected a DimensionKeyError")
+
+
+def test_incremental_build_equals_a_full_rebuild(spark, sf001, scratch_dir):
+    from datetime import datetime, timezone
+
+    since = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    land = Landing(spark, sf001)
+    earlier = os.path.join(scratch_dir, "earlier")
+    for name in ("raw_tickets", "raw_transactions", "raw_scans"):
+        land[name].filter(F.col("ingested_at") < F.lit(since)).write.parquet(os.path.join(earlier, f"{name}.parquet"))
+    for name in ("ticket_types", "partners", "venue_events", "event_docs"):
+        land[name].write.parquet(os.path.join(earlier, f"{name}.parquet"))
+    old_fact = os.path.join(scratch_dir, "fact_old")
+    daily.build_ticket_fact(spark, earlier, old_fact)
+    incremental = os.path.join(scratch_dir, "fact_incremental")
+    daily.build_ticket_fact_incremental(spark, sf001, incremental, current=old_fact, since=since)
+    full = os.path.join(scratch_dir, "fact_full")
+    daily.build_ticket_fact(spark, sf001, full)
+    assert _rows(spark.read.parquet(incremental)) == _rows(spark.read.parquet(full))
