@@ -453,17 +453,19 @@ SYNTHETIC_WEBHOOK_SECRET = "whsec_synthetic_4d7e21b9"
 ENVELOPE_FILE = "webhook_envelopes.parquet"
 
 
-def _stream(spark: SparkSession, data_dir: str, secret: str | None = None):
+def _stream(spark: SparkSession, data_dir: str, secret: str | None = None, sinks=stream_jobs.SINKS):
+    """Run the webhook stream over the landed envelopes, feeding the named sinks."""
     land = Landing(spark, data_dir)
     tables = stream_jobs.WebhookTables(new_run_dir(spark, "webhooks"))
     stream_jobs.run_webhook_stream(
-        spark, data_dir, tables, _webhook_secret(secret), land.raw_scans, file_glob=ENVELOPE_FILE
+        spark, data_dir, tables, _webhook_secret(secret), land.raw_scans, file_glob=ENVELOPE_FILE,
+        sinks=frozenset(sinks),
     )
     return land, tables
 
 
 def webhook_envelope_triage(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    _, tables = _stream(spark, data_dir, secret)
+    _, tables = _stream(spark, data_dir, secret, sinks=("triage", "dead_letter"))
     return tables.read(spark, "triage").drop(stream_jobs.BATCH)
 
 
@@ -472,36 +474,36 @@ def _ticket_changes(tables, spark) -> DataFrame:
 
 
 def webhook_ticket_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("ticket_changes",))
     return stream_jobs.apply_row_changes(_latest(land), _ticket_changes(tables, spark), "ticket_id")
 
 
 def webhook_transaction_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("transaction_changes",))
     return stream_jobs.apply_row_changes(
         dedupe.latest_transactions(land.raw_transactions), tables.read(spark, "transaction_changes").drop(stream_jobs.BATCH), "transaction_id"
     )
 
 
 def webhook_ticket_type_upsert(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("ticket_type_changes",))
     return stream_jobs.apply_ticket_type_changes(land.ticket_types, tables.read(spark, "ticket_type_changes").drop(stream_jobs.BATCH))
 
 
 def webhook_scan_dedupe(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("scans",))
     return stream_jobs.stored_scans_after(tables, spark, land.raw_scans).select(
         "scan_id", "ticket_id", "scan_time", "device_id", "scan_type", "scan_result", "ingested_at"
     )
 
 
 def live_checkins_by_day(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("scans", "live_checkins"))
     return stream_jobs.live_checkins(tables, spark, land.raw_scans)
 
 
 def webhook_replay_check(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    land, tables = _stream(spark, data_dir, secret)
+    land, tables = _stream(spark, data_dir, secret, sinks=("ticket_changes",))
     streamed = stream_jobs.apply_row_changes(_latest(land), _ticket_changes(tables, spark), "ticket_id")
     accepted = webhooks.triage(land.webhook_envelopes, _webhook_secret(secret)).filter(F.col("outcome") == "accepted")
     batch = stream_jobs.apply_row_changes(_latest(land), webhooks.ticket_rows(accepted), "ticket_id")
