@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from gatehouse.operators import reports
 from gatehouse.plans import catalog, exports, queries
-from gatehouse.sources import vendor
+from gatehouse.sources import schemas, vendor
 from tests.builders import frame
 
 LOADED = datetime(2026, 3, 2, 6, 0, tzinfo=timezone.utc)
@@ -40,6 +40,31 @@ def test_pages_with_rows_or_docs_flatten_and_profiles_fill_defaults(spark, scrat
     assert webhook["t2"].created_at == LOADED.replace(tzinfo=None)
 
 
+def test_transaction_pages_count_line_items_and_keep_their_text(spark, scratch_dir):
+    # Made-up vendor orders: two line items, an empty list, and one without the field.
+    items = [{"ticketTypeId": "tt1", "amount": 2, "price": 26.5}, {"ticketTypeId": "tt2", "amount": 1, "price": 0}]
+    folder = os.path.join(scratch_dir, "tx_pages")
+    _write_json(os.path.join(folder, "p1.json"), {"docs": [
+        {"_id": "x1", "email": "a@example.com", "tickets": items, "paymentCharge": 1.5, "underShop": "u1"},
+        {"_id": "x2", "tickets": []},
+        {"_id": "x3", "phone": ""},
+    ], "total": 3})
+    docs = vendor.read_api_pages(spark, folder, vendor.TRANSACTION_DOC)
+    catchup = vendor.normalize_transactions(docs, "catchup-1", LOADED, "catchup")
+    assert catchup.schema.simpleString() == spark.createDataFrame([], schemas.SCHEMAS["raw_transactions"]).schema.simpleString()
+    rows = {r.transaction_id: r for r in catchup.collect()}
+    assert rows["x1"].ticket_count == 2 and json.loads(rows["x1"].tickets_json) == items
+    assert rows["x1"].undershop_id == "u1" and rows["x1"].payment_charge == 1.5
+    assert rows["x2"].ticket_count == 0 and rows["x2"].tickets_json == "[]"
+    assert rows["x3"].ticket_count is None and rows["x3"].tickets_json is None and rows["x3"].customer_phone == ""
+    backfill = {r.transaction_id: r for r in vendor.normalize_transactions(docs, "b", LOADED, "backfill").collect()}
+    assert backfill["x3"].ticket_count == 0 and backfill["x3"].tickets_json == "[]"
+    assert backfill["x3"].customer_email == "" and backfill["x3"].tax_rate == 0.0 and backfill["x3"].currency == "USD"
+    assert backfill["x3"].customer_phone == ""
+    webhook = {r.transaction_id: r for r in vendor.normalize_transactions(docs, "w", LOADED, "webhook").collect()}
+    assert webhook["x3"].customer_phone is None
+
+
 def test_partner_seed_rows_are_active_and_timestamped(spark, scratch_dir):
     # Made-up partner seed in the vendor's layout.
     seed = [{"sales_channel_id": "sch_a", "partner_name": "A", "partner_type": "ota", "net_multiplier_adult": 0.8},
