@@ -262,6 +262,31 @@ def merge_stats(window: dict) -> DataFrame:
     return out
 
 
+def dimension_stats(land: Landing) -> DataFrame:
+    """The repair's dimension steps as merge counts.
+
+    ``events``: landed event documents (fetched), root events new to the event
+    dimension (inserted, the events the repair registers) and documents of
+    events it already holds (updated).  ``unknown_channels``: sales channels in
+    current tickets that no partner row covers.
+    """
+    held = land.venue_events.select("event_id").distinct().withColumn("_held", F.lit(True))
+    docs = land.event_docs.select("event_id").distinct().join(held, "event_id", "left").agg(
+        F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("_held")).alias("updated")
+    )
+    new_events = channels.register_new_root_events(land.raw_tickets, land.venue_events, land.event_docs).agg(
+        F.count(F.lit(1)).alias("inserted")
+    )
+    events_row = docs.crossJoin(new_events).select(F.lit("events").alias("source"), "fetched", "inserted", "updated")
+    unknown = channels.unknown_channel_check(dedupe.latest_tickets(land.raw_tickets), land.partners).agg(
+        F.lit("unknown_channels").alias("source"),
+        F.count(F.lit(1)).alias("fetched"),
+        F.count(F.lit(1)).alias("inserted"),
+        F.lit(0).cast("bigint").alias("updated"),
+    )
+    return events_row.unionByName(unknown)
+
+
 def run_daily_catchup(
     spark: SparkSession, data_dir: str, store: str, output: str, as_of: date, rules: VenueRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -269,7 +294,8 @@ def run_daily_catchup(
 
     ``store`` holds the current raw tables (``raw_tickets``, ``raw_transactions``,
     ``raw_scans``); the merged tables go to ``output``.  Tickets and orders are
-    upserted by key, scans inserted if absent.  Returns the merge counts.
+    upserted by key, scans inserted if absent.  Returns the merge counts,
+    with the dimension steps' counts (``dimension_stats``) after them.
     """
     _distinct_paths(store, output)
     land = Landing(spark, data_dir)
@@ -283,16 +309,17 @@ def run_daily_catchup(
     merged["raw_scans"] = stored.raw_scans.unionByName(new_scans)
     for name, df in merged.items():
         df.write.mode("overwrite").parquet(f"{output}/{name}.parquet")
-    sync_event_dates(spark, data_dir, f"{output}/event_dates")
-    register_root_events(spark, data_dir, f"{output}/new_root_events")
-    record_unknown_channels(spark, data_dir, None, f"{output}/unknown_channels")
-    return merge_stats(
+    counts = merge_stats(
         {
             "tickets": (window["tickets"][0], stored.raw_tickets, "ticket_id"),
             "transactions": (window["transactions"][0], stored.raw_transactions, "transaction_id"),
             "scans": (window["scans"][0], stored.raw_scans, "scan_id"),
         }
-    )
+    ).unionByName(dimension_stats(land))
+    sync_event_dates(spark, data_dir, f"{output}/event_dates")
+    register_root_events(spark, data_dir, f"{output}/new_root_events")
+    record_unknown_channels(spark, data_dir, None, f"{output}/unknown_channels")
+    return counts
 
 
 def backfill_chunks(land: Landing, end: date, months: int = 11, rules: VenueRules = DEFAULT_RULES) -> dict:

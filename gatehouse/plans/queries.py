@@ -527,8 +527,9 @@ def search_document_fields(
 # ---- scheduled loads ------------------------------------------------------
 
 def daily_catchup_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Merge counts of the daily repair window (the write is ``plans.daily.run_daily_catchup``)."""
-    return daily.merge_stats(daily.catchup_window(Landing(spark, data_dir), as_of))
+    """Merge counts of the daily repair window and its dimension steps (the write is ``plans.daily.run_daily_catchup``)."""
+    land = Landing(spark, data_dir)
+    return daily.merge_stats(daily.catchup_window(land, as_of)).unionByName(daily.dimension_stats(land))
 
 
 def backfill_history_load(spark: SparkSession, data_dir: str, end: date = AS_OF, months: int = 11) -> DataFrame:

@@ -122,3 +122,22 @@ def test_incremental_build_equals_a_full_rebuild(spark, sf001, scratch_dir):
     full = os.path.join(scratch_dir, "fact_full")
     daily.build_ticket_fact(spark, sf001, full)
     assert _rows(spark.read.parquet(incremental)) == _rows(spark.read.parquet(full))
+
+
+def test_catchup_dimension_counts_match_a_direct_count(spark, sf001):
+    land = Landing(spark, sf001)
+    rows = {r.source: r for r in daily.dimension_stats(land).collect()}
+    docs = {r.event_id for r in land.event_docs.select("event_id").collect()}
+    held = {r.event_id for r in land.venue_events.select("event_id").collect()}
+    referenced = {
+        r.root_event_id for r in land.raw_tickets.select("root_event_id").collect() if r.root_event_id
+    }
+    assert rows["events"].fetched == len(docs)
+    assert rows["events"].updated == len(docs & held)
+    assert rows["events"].inserted == len((referenced - held) & docs)
+    partners = {r.sales_channel_id for r in land.partners.select("sales_channel_id").collect()}
+    current = {
+        r.sales_channel_id for r in queries.latest_tickets(spark, sf001).select("sales_channel_id").collect()
+        if r.sales_channel_id
+    }
+    assert rows["unknown_channels"].inserted == len(current - partners)
