@@ -271,13 +271,20 @@ def dimension_stats(land: Landing) -> DataFrame:
     current tickets that no partner row covers.
     """
     held = land.venue_events.select("event_id").distinct().withColumn("_held", F.lit(True))
+    none = F.lit(0).cast("bigint")
     docs = land.event_docs.select("event_id").distinct().join(held, "event_id", "left").agg(
-        F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("_held")).alias("updated")
+        F.count(F.lit(1)).alias("fetched"), none.alias("inserted"), F.count_if(F.col("_held")).alias("updated")
     )
     new_events = channels.register_new_root_events(land.raw_tickets, land.venue_events, land.event_docs).agg(
-        F.count(F.lit(1)).alias("inserted")
+        none.alias("fetched"), F.count(F.lit(1)).alias("inserted"), none.alias("updated")
+    )
+    # Two one-row counts folded into one row.
+    events_row = docs.unionByName(new_events).agg(
+        F.lit("events").alias("source"),
+        F.sum("fetched").alias("fetched"),
+        F.sum("inserted").alias("inserted"),
+        F.sum("updated").alias("updated"),
     )
-    events_row = docs.crossJoin(new_events).select(F.lit("events").alias("source"), "fetched", "inserted", "updated")
     unknown = channels.unknown_channel_check(dedupe.latest_tickets(land.raw_tickets), land.partners).agg(
         F.lit("unknown_channels").alias("source"),
         F.count(F.lit(1)).alias("fetched"),
