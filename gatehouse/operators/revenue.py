@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES, VenueRules
 from gatehouse.functions.expressions import money, money_sum0, safe_div, paid, comp, redeemed
+from gatehouse.session import computed_once
 
 
 REVENUE_KEYS = ("purchase_date", "sales_channel_id", "partner_name", "partner_type", "channel_group")
+SUMMARY_COLUMNS = REVENUE_KEYS + (
+    "transaction_id", "is_complimentary", "gross_price", "net_price", "inner_charge_per_ticket",
+    "outer_charge_per_ticket", "was_redeemed", "checkin_date", "event_date",
+)
 
 
 def _paid_sum(c: str):
@@ -158,7 +163,9 @@ def daily_combined_summary(fact: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``orders`` adds the per-group distinct counts of the revenue summary, so an
     order spread over two channel groups counts twice, as the daily report does.
+    The fact's summary columns are computed once for the four branches.
     """
+    fact = computed_once(fact.select(*SUMMARY_COLUMNS))
     sales = (
         daily_revenue_summary(fact)
         .groupBy(F.col("purchase_date").alias("activity_date"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -44,3 +44,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read back from the shared checkpoint folder.
+
+    For reports that read one input in several branches: Spark prunes each
+    branch to its own columns, so the branches' plans differ and nothing is
+    reused; cutting the lineage here computes the input once.  A lost executor
+    re-reads the checkpoint instead of recomputing the input.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
