@@ -96,6 +96,10 @@ def event_dates(event_docs: DataFrame) -> DataFrame:
     )
 
 
+# Reducers that tickets without an order are spread over in the order join.
+NULL_ORDER_SPREAD = 256
+
+
 def priced_tickets(
     raw_tickets: DataFrame,
     raw_transactions: DataFrame,
@@ -121,8 +125,14 @@ def priced_tickets(
         F.col("tax_rate").alias("transaction_tax_rate"),
         F.col("updated_at").alias("transaction_updated_at"),
     )
+    # Tickets without an order never match one, but a NULL key sends them all to
+    # one reducer; a salt on those rows only spreads them (order rows carry 0).
+    tid = F.col("transaction_id")
+    salt = F.when(tid.isNull(), F.pmod(F.xxhash64("ticket_id"), F.lit(NULL_ORDER_SPREAD))).otherwise(F.lit(0))
     joined = (
-        t.join(tx, "transaction_id", "left")
+        t.withColumn("_salt", salt)
+        .join(tx.withColumn("_salt", F.lit(0).cast("bigint")), ["transaction_id", "_salt"], "left")
+        .drop("_salt")
         .join(active_ticket_types(ticket_types), "ticket_type_id", "left")
         .join(active_partners(partners), "sales_channel_id", "left")
     )
