@@ -141,3 +141,19 @@ def test_catchup_dimension_counts_match_a_direct_count(spark, sf001):
         if r.sales_channel_id
     }
     assert rows["unknown_channels"].inserted == len(current - partners)
+
+
+def test_multi_part_reports_read_their_input_once(spark, sf001):
+    # The fact is checkpointed before the branches split, so no branch scans the landed tables again.
+    for df in (queries.daily_digest(spark, sf001), queries.daily_combined_summary(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "raw_tickets" not in plan and "raw_scans" not in plan
+
+
+def test_tickets_without_an_order_keep_null_order_fields(spark, odd):
+    fact = queries.fact_of(spark, odd)
+    orderless = fact.filter(F.col("transaction_id").isNull())
+    expected = queries.latest_tickets(spark, odd).filter(F.col("transaction_id").isNull()).count()
+    assert expected > 0
+    assert orderless.count() == expected
+    assert orderless.filter(F.col("payment_status").isNotNull()).count() == 0
