@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES, VenueRules
-from gatehouse.functions.expressions import money, money_sum0, safe_div, paid, comp, redeemed
+from gatehouse.functions.expressions import money, safe_div, paid, comp, redeemed
 from gatehouse.session import computed_once
 
 
@@ -32,24 +32,41 @@ def daily_revenue_summary(fact: DataFrame) -> DataFrame:
     """13 sales, fee and redemption measures per purchase day and channel.
 
     Refunded and invalid tickets count: the summary has no status filter.
+    Both distinct order counts come from one fold per (channel day, order):
+    the second aggregate counts orders as rows, so Spark needs no expansion per
+    distinct measure, and every sum is a sum of exact partial sums.
     """
-    paid_n = F.count_if(paid())
-    gross = _paid_sum("gross_price")
-    net = _paid_sum("net_price")
-    return fact.groupBy(*REVENUE_KEYS).agg(
-        F.count(F.lit(1)).alias("tickets_sold"),
-        F.count_distinct("transaction_id").alias("orders"),
+    tid = F.col("transaction_id")
+    per_order = fact.groupBy(*REVENUE_KEYS, "transaction_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(paid()).alias("paid_n"),
+        F.sum(money(F.when(paid(), F.col("gross_price")))).alias("g"),
+        F.sum(money(F.when(paid(), F.col("net_price")))).alias("nt"),
+        F.sum(money(F.coalesce(F.col("inner_charge_per_ticket"), F.lit(0.0)))).alias("inner"),
+        F.sum(money(F.coalesce(F.col("outer_charge_per_ticket"), F.lit(0.0)))).alias("outer"),
+        F.count_if(paid() & redeemed()).alias("paid_red"),
+        F.count_if(comp()).alias("comp_n"),
+        F.count_if(comp() & redeemed()).alias("comp_red"),
+    )
+    paid_n = F.sum("paid_n")
+    paid_red = F.sum("paid_red")
+    zero = F.lit(0).cast("decimal(38,6)")
+    gross = F.coalesce(F.sum("g"), zero)
+    net = F.coalesce(F.sum("nt"), zero)
+    return per_order.groupBy(*REVENUE_KEYS).agg(
+        F.sum("n").alias("tickets_sold"),
+        F.count(tid).alias("orders"),
         gross.cast("double").alias("gross_revenue"),
         net.cast("double").alias("net_revenue"),
         (gross - net).cast("double").alias("commission_amount"),
-        money_sum0(F.coalesce(F.col("inner_charge_per_ticket"), F.lit(0.0))).alias("inner_fees"),
-        money_sum0(F.coalesce(F.col("outer_charge_per_ticket"), F.lit(0.0))).alias("outer_fees"),
+        F.coalesce(F.sum("inner").cast("double"), F.lit(0.0)).alias("inner_fees"),
+        F.coalesce(F.sum("outer").cast("double"), F.lit(0.0)).alias("outer_fees"),
         safe_div(gross, paid_n).alias("avg_ticket_price"),
-        F.count_if(paid() & redeemed()).alias("tickets_redeemed"),
-        F.count_distinct(F.when(paid() & redeemed(), F.col("transaction_id"))).alias("unique_transactions_redeemed"),
-        safe_div(F.count_if(paid() & redeemed()), paid_n).alias("redemption_rate"),
-        F.count_if(comp()).alias("comp_tickets_sold"),
-        F.count_if(comp() & redeemed()).alias("comp_tickets_redeemed"),
+        paid_red.alias("tickets_redeemed"),
+        F.count_if(tid.isNotNull() & (F.col("paid_red") > 0)).alias("unique_transactions_redeemed"),
+        safe_div(paid_red, paid_n).alias("redemption_rate"),
+        F.sum("comp_n").alias("comp_tickets_sold"),
+        F.sum("comp_red").alias("comp_tickets_redeemed"),
     )
 
 
