@@ -26,7 +26,7 @@ FEATURES = WORD_BUCKETS + STRUCTURE
 CACHED_WORDS = 1_000_000
 
 #: Labelled rows that a model is fitted on at most, chosen by the hash of their id.
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 3_000
 
 
 class Features:
@@ -85,7 +85,7 @@ class Machine:
         return self.bias + np.add.reduceat(self.weights[ids] * values, starts) + ((sums * sums).sum(1) - squares) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, rank: int = 6, steps: int = 80, penalty: float = 1e-4, sample_rows: int = SAMPLE_ROWS) -> Machine:
+def fit(docs: DataFrame, labels: DataFrame, rank: int = 6, steps: int = 60, penalty: float = 1e-4, sample_rows: int = SAMPLE_ROWS) -> Machine:
     """A machine that tells label 1 from label 0.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
