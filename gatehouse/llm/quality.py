@@ -85,7 +85,7 @@ class Machine:
         return self.bias + np.add.reduceat(self.weights[ids] * values, starts) + ((sums * sums).sum(1) - squares) / 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, rank: int = 6, steps: int = 60, penalty: float = 1e-4, sample_rows: int = SAMPLE_ROWS) -> Machine:
+def fit(docs: DataFrame, labels: DataFrame, rank: int = 6, passes: int = 10, penalty: float = 1e-4, sample_rows: int = SAMPLE_ROWS) -> Machine:
     """A machine that tells label 1 from label 0.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
@@ -118,30 +118,37 @@ def fit(docs: DataFrame, labels: DataFrame, rank: int = 6, steps: int = 60, pena
     starts = np.cumsum([0] + [x.size for x in each[:-1]])
     dense = values[ids >= WORD_BUCKETS].reshape(-1, STRUCTURE)
     model = Machine(0.0, blank.weights, np.random.default_rng(7).normal(0, 0.05, (FEATURES, rank)), dense.mean(0), 1 / (dense.std(0) + 1e-6))
-    return descend(model, ids, model.standard(ids, values), starts, labels, steps, penalty)
+    return descend(model, ids, model.standard(ids, values), starts, labels, passes, penalty)
 
 
-def descend(model: Machine, ids, values, starts, labels, steps: int, penalty: float, rate: float = 0.08) -> Machine:
-    """Gradient descent on the logistic loss, with a step size of its own for each parameter."""
-    sizes = np.diff(np.append(starts, ids.size))
-    state = [np.array([model.bias]), model.weights.copy(), model.factors.copy()]
+def descend(model: Machine, ids, values, starts, labels, passes: int, penalty: float, batch: int = 250, rate: float = 0.02) -> Machine:
+    """Descent on the logistic loss over batches of rows, with a step size of its own for each parameter.
+
+    A batch is a dense matrix of about 16 MB, so sums over features are matrix products.
+    """
+    ends = np.append(starts[1:], ids.size)
+    state = [np.zeros(1), model.weights.copy(), model.factors.copy()]
     first, second = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state]
-    for step in range(1, steps + 1):
-        now = Machine(float(state[0][0]), state[1], state[2], model.center, model.scale)
-        error = (1 / (1 + np.exp(-now.margins(ids, values, starts))) - labels) / labels.size
-        each = np.repeat(error, sizes) * values
-        parts = now.factors[ids] * values[:, None]
-        sums = np.repeat(np.add.reduceat(parts, starts), sizes, axis=0)
-        slopes = each[:, None] * (sums - parts)
-        gradient = [
-            np.array([error.sum()]),
-            np.bincount(ids, each, FEATURES) + penalty * state[1],
-            np.stack([np.bincount(ids, slopes[:, f], FEATURES) for f in range(slopes.shape[1])], 1) + penalty * state[2],
-        ]
-        for x, g, m, v in zip(state, gradient, first, second):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            x -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    order, step = np.random.default_rng(11), 0
+    for _ in range(passes):
+        for rows in np.array_split(order.permutation(labels.size), max(1, labels.size // batch)):
+            step += 1
+            x = np.zeros((rows.size, FEATURES), np.float32)
+            for k, row in enumerate(rows):
+                x[k, ids[starts[row] : ends[row]]] = values[starts[row] : ends[row]]
+            bias, weights, factors = state
+            squared, sums = x * x, x @ factors.astype(np.float32)
+            margins = bias + x @ weights.astype(np.float32) + ((sums * sums).sum(1) - squared @ (factors**2).sum(1).astype(np.float32)) / 2
+            error = ((1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels[rows]) / rows.size).astype(np.float32)
+            gradient = [
+                np.array([error.sum()]),
+                error @ x + penalty * weights,
+                x.T @ (error[:, None] * sums) - (error @ squared)[:, None] * factors + penalty * factors,
+            ]
+            for now, g, m, v in zip(state, gradient, first, second):
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                now -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return Machine(float(state[0][0]), state[1], state[2], model.center, model.scale)
 
 
