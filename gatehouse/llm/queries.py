@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import byte_bpe, language, quality, secrets, token_counts
+from gatehouse.llm import byte_bpe, exact_dedup, language, quality, secrets, token_counts
 from gatehouse.llm.texts import held_out_rows, tokenizer_file
+from gatehouse.session import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document each one is a copy of, from a new digest index over all of them."""
+    found = exact_dedup.deduplicate(table(spark, folder, "documents"), new_run_dir(spark, "digest-index"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
