@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import byte_bpe, exact_dedup, language, quality, secrets, token_counts
+from gatehouse.llm import byte_bpe, exact_dedup, language, ngram_join, quality, secrets, token_counts
 from gatehouse.llm.texts import held_out_rows, tokenizer_file
 from gatehouse.session import new_run_dir
 
@@ -70,3 +70,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document each one is a copy of, from a new digest index over all of them."""
     found = exact_dedup.deduplicate(table(spark, folder, "documents"), new_run_dir(spark, "digest-index"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of documents that share 85 % of their four-word n-grams, directly or over others."""
+    return ngram_join.join_ngrams(table(spark, folder, "documents"), words=4, percent=85)
