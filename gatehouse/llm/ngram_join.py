@@ -6,8 +6,8 @@ compared.  For the comparison the order is cut into fragments: the overlap of
 two documents is counted in each fragment apart, and summed per pair.
 
 Copies and large families of near copies don't lead to all their pairs.  Equal
-sets of n-grams are one set; every set is first compared with the one candidate
-that it shares most with, and after that only sets of different components are.
+sets of n-grams are one set; every set is first compared with the most central one
+near it, and after that only sets of different components are compared.
 """
 
 from __future__ import annotations
@@ -198,21 +198,12 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     per_gram = Window.partitionBy("gram")
     postings = prefixes(docs, words, percent, commonness(rows))
-    # The smallest set of each n-gram is the one that the others are compared with first.
     shared = stored(
-        postings.withColumn("first", F.min(F.struct("n", "set")).over(per_gram))
-        .withColumn("last", F.max(F.struct("n", "set")).over(per_gram))
-        .where("first <> last")
-        .select("gram", "set", "n", "at", "indexed", F.col("first.set").alias("first"), F.col("first.n").alias("first_n")),
+        postings.withColumn("low", F.min("set").over(per_gram)).withColumn("high", F.max("set").over(per_gram))
+        .where("low <> high").select("gram", "set", "n", "at", "indexed"),
         "postings",
     )
-    stars = (
-        shared.where((F.col("set") != F.col("first")) & (100 * F.col("first_n") >= percent * F.col("n")))
-        .groupBy("set", "first").count()
-        .groupBy("set").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-        .select(F.col("first").alias("a"), F.col("set").alias("b"))
-    )
-    links = stored(similar(stars, docs, sets, words, percent), "links")
+    links = stored(similar(stars(shared, percent), docs, sets, words, percent), "links")
     labels = connected_components(links)
     rest = similar(unlinked(shared, labels, percent), docs, sets, words, percent)
     names = sets.select(F.col("set").alias("node"), "doc_id")
@@ -222,6 +213,23 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     return known.join(classes, "set", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def stars(shared: DataFrame, percent: int) -> DataFrame:
+    """One candidate pair for each set: itself and the most central set that it shares first n-grams with.
+
+    An original is more central than its edited copies: few of its n-grams are its own.
+    """
+    share = shared.groupBy("set").agg((F.count("*") / (F.first("n") * (100 - percent) + 100)).alias("share"))
+    center = Window.partitionBy("gram")
+    near = (
+        shared.join(share, "set")
+        .withColumn("center", F.max(F.struct("share", "set", "n")).over(center))
+        .select("set", "n", F.col("center.set").alias("center"), F.col("center.n").alias("m"))
+        .where((F.col("set") != F.col("center")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+    )
+    best = near.groupBy("set", "center").count().groupBy("set").agg(F.max_by("center", F.struct("count", "center")).alias("center"))
+    return best.select(F.col("center").alias("a"), F.col("set").alias("b"))
+
+
 def unlinked(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of sets that share a first n-gram but no component yet."""
     labelled = shared.select("gram", "set", "n", "at", "indexed").join(labels.toDF("set", "label"), "set", "left").withColumn("label", F.coalesce("label", "set"))
