@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import byte_bpe, exact_dedup, language, ngram_join, quality, secrets, token_counts
+from gatehouse.llm import byte_bpe, decontamination, exact_dedup, language, ngram_join, quality, secrets, token_counts
 from gatehouse.llm.texts import held_out_rows, tokenizer_file
 from gatehouse.session import new_run_dir
 
@@ -75,3 +75,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Families of documents that share 85 % of their four-word n-grams, directly or over others."""
     return ngram_join.join_ngrams(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with few edits."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
