@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import byte_bpe, decontamination, exact_dedup, language, ngram_join, quality, secrets, token_counts
+from gatehouse.llm import byte_bpe, decontamination, exact_dedup, language, line_dedup, ngram_join, quality, secrets, token_counts
 from gatehouse.llm.texts import held_out_rows, tokenizer_file
 from gatehouse.session import new_run_dir
 
@@ -80,3 +80,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with few edits."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, freed of lines that match a line of an earlier document or further up."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
