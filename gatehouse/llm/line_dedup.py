@@ -1,9 +1,9 @@
 """Near-duplicate lines by an exact set-similarity join, in DataFrame operations only.
 
-A line is the set of its words.  Words are ordered by rarity, rare ones first,
-so two similar lines must share one of their first words; length and position
-of shared words rule out most of the pairs left, and the similarity of the rest
-is computed.  A line that has an earlier match is removed.
+A line's tokens are its sequences of five words.  They are ordered by rarity,
+rare ones first, so two similar lines must share one of their first tokens;
+length and position of shared tokens rule out most of the pairs left, and the
+similarity of the rest is computed.  A line that has an earlier match is removed.
 
 Equal lines are one before any shuffle, and a line is first compared with the
 earliest one that it may match; only if that one doesn't remove it are its other
@@ -15,23 +15,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.texts import BLANKS, stored, text_or_empty
+from gatehouse.llm.texts import few, stored
 
-#: Buckets in which words are counted by hash, to tell common words from rare ones.
+#: Buckets in which tokens are counted by hash, to tell common ones from rare ones.
 BUCKETS = 4096
-#: Rows of ids up to which they are sent to every task; beyond, both sides are shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct words."""
-    lines = docs.select("doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "said"))
-    words = F.array_remove(F.split("said", BLANKS), "")
-    return lines.select("doc_id", "line", F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))).alias("hashes"))
+def lines_of(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for shorter lines."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", " "), ""), lambda w: F.xxhash64(w)).alias("word"))
+    longer = each.where(F.size("word") >= words).select("doc_id", "line", F.col("word").alias("token"), "word")
+    for k in range(1, words):
+        mixed = F.zip_with("token", F.slice("word", k + 1, F.size("word")), lambda token, word: F.shiftleft(token, 5).bitwiseXOR(word))
+        longer = longer.select("doc_id", "line", mixed.alias("token"), "word")
+    return longer.select("doc_id", "line", F.array_distinct(F.slice("token", 1, F.size("word") - (words - 1))).alias("hashes"))
 
 
 def commonness(lines: DataFrame) -> Column:
-    """An array literal: for each bucket of word hashes, the binary logarithm of its number of words."""
+    """An array literal: for each bucket of token hashes, the binary logarithm of its number of tokens."""
     counts = (
         lines.select(F.explode("hashes").alias("hash")).groupBy((F.col("hash").bitwiseAND(BUCKETS - 1)).cast("int").alias("bucket"))
         .agg(F.ceil(F.log2(F.count("*") + 1)).alias("level")).collect()
@@ -41,35 +43,30 @@ def commonness(lines: DataFrame) -> Column:
 
 
 def by_rarity(hashes: Column, levels: Column) -> Column:
-    """Word keys in their global order: the level of the word's bucket, then its hash."""
+    """Token keys in their global order: the level of the token's bucket, then its hash."""
     key = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(BUCKETS - 1).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
     return F.sort_array(F.transform(hashes, key))
 
 
-def few(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcasting if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
-def matching(pairs: DataFrame, docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+def matching(pairs: DataFrame, docs: DataFrame, places: DataFrame, percent: int, words: int) -> DataFrame:
     """Pairs of ``earlier`` and ``later`` lines whose Jaccard similarity is ``percent`` or more."""
     pairs = stored(pairs, "line-pairs")
     wanted = stored(pairs.select(F.col("earlier").alias("id")).union(pairs.select("later")).distinct().join(places, "id"), "wanted-lines")
     texts = docs.select("doc_id", "text").join(few(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    words = stored(lines_of(texts).join(wanted, ["doc_id", "line"]).select("id", "hashes").dropDuplicates(["id"]), "line-words")
-    both = pairs.join(words.toDF("earlier", "a"), "earlier").join(words.toDF("later", "b"), "later").withColumn("shared", F.size(F.array_intersect("a", "b")))
+    tokens = stored(lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes").dropDuplicates(["id"]), "line-tokens")
+    both = pairs.join(tokens.toDF("earlier", "a"), "earlier").join(tokens.toDF("later", "b"), "later").withColumn("shared", F.size(F.array_intersect("a", "b")))
     return both.where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("earlier", "later")
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """``doc_id`` and ``repeated``: the numbers of its lines that match an earlier line.
 
     Only documents with such lines appear; see :func:`remove_repeated_lines`.
     """
-    levels = commonness(lines_of(docs))
+    levels = commonness(lines_of(docs, words))
     size = F.size("hashes")
     lines = stored(
-        lines_of(docs).where(size >= least_words)
+        lines_of(docs, words)
         .select("doc_id", "line", size.alias("n"), by_rarity(F.col("hashes"), levels).alias("keys"))
         .select("doc_id", "line", F.xxhash64("keys").alias("id"), "n", F.slice("keys", 1, F.expr(f"n - cast(ceil({percent} * n / 100) as int) + 1")).alias("first")),
         "lines",
@@ -84,8 +81,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     )
     places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("id", "place.*")
     places = stored(places, "places")
-    removed = stored(matching(earliest(shared, percent), docs, places, percent).select(F.col("later").alias("id")).distinct(), "removed")
-    rest = matching(others(shared, removed, percent), docs, places, percent).select(F.col("later").alias("id"))
+    removed = stored(matching(earliest(shared, percent), docs, places, percent, words).select(F.col("later").alias("id")).distinct(), "removed")
+    rest = matching(others(shared, removed, percent), docs, places, percent, words).select(F.col("later").alias("id"))
     removed = removed.union(rest).distinct().withColumn("matched", F.lit(True))
     return (
         lines.select("doc_id", "line", "id")
@@ -97,7 +94,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
 
 
 def earliest(shared: DataFrame, percent: int) -> DataFrame:
-    """For each line the earliest candidate of the rare word that offers one, by most shared words."""
+    """For each line the earliest line with one of its first tokens, that of most such tokens."""
     first = F.min(F.struct("place", "id", "n")).over(Window.partitionBy("key"))
     near = (
         shared.withColumn("first", first).select("id", "n", F.col("first.id").alias("earlier"), F.col("first.n").alias("m"))
@@ -113,24 +110,24 @@ def others(shared: DataFrame, removed: DataFrame, percent: int) -> DataFrame:
     rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     total = F.col("a.n") + F.col("b.n")
     long_enough = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    # The shorter line shares a word among fewer of its first ones than the longer line does.
+    # The shorter line shares a token among fewer of its first ones than the longer line does.
     indexed = F.when(F.col("a.n") <= F.col("b.n"), F.struct("a.n", "a.at")).otherwise(F.struct("b.n", "b.at"))
     among_first = indexed["at"] <= indexed["n"] - F.ceil(2 * percent * indexed["n"] / (100 + percent))
     possible = long_enough & among_first & ((100 + percent) * rest >= percent * total)
     return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")) & possible).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """All columns of ``docs``, with ``text`` freed of lines that match an earlier one.
 
-    A line matches where the Jaccard similarity of the sets of words is
-    ``percent`` or more; earlier means a smaller ``doc_id``, or a line further up
+    A line matches where the Jaccard similarity of the sets of sequences of
+    ``words`` words is ``percent`` or more; words stand between spaces.  Earlier means a smaller ``doc_id``, or a line further up
     in the same document.  Whether the earlier line stays itself doesn't matter.
-    Lines with fewer than ``least_words`` distinct words stay.  Null and empty
+    Lines with fewer than ``words`` words stay.  Null and empty
     texts stay as they are.  Rows that share a ``doc_id`` are one document in
     several versions and are treated alike.  Lines are known by 64-bit digests.
     """
-    found = stored(repeated_lines(docs, percent, least_words), "repeated").toDF("_doc_id", "_repeated")
+    found = stored(repeated_lines(docs, percent, words), "repeated").toDF("_doc_id", "_repeated")
     kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_repeated", k))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return docs.join(few(found), F.col("doc_id") == F.col("_doc_id"), "left").select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])

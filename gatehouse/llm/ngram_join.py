@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components
-from gatehouse.llm.texts import stored
+from gatehouse.llm.texts import few, stored
 
 FRAGMENTS = 8
 #: Counters of the sketch that tells common n-grams from rare ones, as a power of two.
 COUNTER_BITS = 20
 BLOCK = 1 << 14
-#: Sets up to which their ids (8 bytes each) are sent to every task; beyond, texts are shuffled to them.
-BROADCAST_SETS = 2_000_000
 CACHED_WORDS = 500_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -155,8 +153,6 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
     """
     pairs = stored(pairs, "candidates")
     involved = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set").select("set", "doc_id"), "involved")
-    if involved.count() <= BROADCAST_SETS:
-        involved = F.broadcast(involved)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
@@ -169,7 +165,7 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
             yield pd.DataFrame(rows, columns=["set", "fragment", "n", "grams"])
 
     fragments = stored(
-        docs.select("doc_id", "text").join(involved, "doc_id").select("set", "text").mapInPandas(cut, "set long, fragment int, n long, grams binary"), "fragments"
+        docs.select("doc_id", "text").join(few(involved), "doc_id").select("set", "text").mapInPandas(cut, "set long, fragment int, n long, grams binary"), "fragments"
     )
 
     @F.pandas_udf("long")

@@ -17,6 +17,10 @@ from gatehouse.session import work_root
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+#: Rows of ids up to which they are sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -39,6 +43,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def few(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcasting if it has few rows; beyond that number joins shuffle both sides.
+
+    For narrow tables only, whose rows hold ids.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def held_out_rows(key: Column) -> Column:
     """True for the third of rows that no model is fitted on, chosen by the CRC of the key's text."""
     return F.crc32(key.cast("string").cast("binary")) % 3 == 1
