@@ -17,6 +17,9 @@ from gatehouse.functions.expressions import money, safe_div, paid, comp, redeeme
 from gatehouse.session import computed_once
 
 
+#: Fees per ticket are shares of an order's fee, often without an end; six digits would lose a part of each.
+FEE = "decimal(28,12)"
+
 REVENUE_KEYS = ("purchase_date", "sales_channel_id", "partner_name", "partner_type", "channel_group")
 SUMMARY_COLUMNS = REVENUE_KEYS + (
     "transaction_id", "is_complimentary", "gross_price", "net_price", "inner_charge_per_ticket",
@@ -42,8 +45,8 @@ def daily_revenue_summary(fact: DataFrame) -> DataFrame:
         F.count_if(paid()).alias("paid_n"),
         F.sum(money(F.when(paid(), F.col("gross_price")))).alias("g"),
         F.sum(money(F.when(paid(), F.col("net_price")))).alias("nt"),
-        F.sum(money(F.coalesce(F.col("inner_charge_per_ticket"), F.lit(0.0)))).alias("inner"),
-        F.sum(money(F.coalesce(F.col("outer_charge_per_ticket"), F.lit(0.0)))).alias("outer"),
+        F.sum(F.coalesce(F.col("inner_charge_per_ticket"), F.lit(0.0)).cast(FEE)).alias("inner"),
+        F.sum(F.coalesce(F.col("outer_charge_per_ticket"), F.lit(0.0)).cast(FEE)).alias("outer"),
         F.count_if(paid() & redeemed()).alias("paid_red"),
         F.count_if(comp()).alias("comp_n"),
         F.count_if(comp() & redeemed()).alias("comp_red"),

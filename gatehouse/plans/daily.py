@@ -196,9 +196,11 @@ def sync_event_dates(spark: SparkSession, data_dir: str, output: str, current: s
 
 
 def register_root_events(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Append newly referenced root events to the event dimension folder."""
+    """Append newly referenced root events to the event dimension folder; events it holds already stay as they are."""
     land = Landing(spark, data_dir)
-    new = channels.register_new_root_events(land.raw_tickets, land.venue_events, land.event_docs)
+    new = channels.register_new_root_events(land.raw_tickets, land.venue_events, land.event_docs).dropDuplicates(["event_id"])
+    if _exists(spark, output):
+        new = new.join(spark.read.parquet(output).select("event_id"), "event_id", "left_anti")
     new.write.mode("append").parquet(output)
 
 
@@ -302,7 +304,9 @@ def run_daily_catchup(
     ``store`` holds the current raw tables (``raw_tickets``, ``raw_transactions``,
     ``raw_scans``); the merged tables go to ``output``.  Tickets and orders are
     upserted by key, scans inserted if absent.  Returns the merge counts,
-    with the dimension steps' counts (``dimension_stats``) after them.
+    with the dimension steps' counts (``dimension_stats``) after them.  The event
+    dates and unknown channels that ``store`` holds are carried on: parents,
+    first counts and resolved flags stay.
     """
     _distinct_paths(store, output)
     land = Landing(spark, data_dir)
@@ -323,15 +327,20 @@ def run_daily_catchup(
             "scans": (window["scans"][0], stored.raw_scans, "scan_id"),
         }
     ).unionByName(dimension_stats(land))
-    sync_event_dates(spark, data_dir, f"{output}/event_dates")
+    sync_event_dates(spark, data_dir, f"{output}/event_dates", current=f"{store}/event_dates")
     register_root_events(spark, data_dir, f"{output}/new_root_events")
-    record_unknown_channels(spark, data_dir, None, f"{output}/unknown_channels")
+    record_unknown_channels(spark, data_dir, f"{store}/unknown_channels", f"{output}/unknown_channels")
     return counts
 
 
 def backfill_chunks(land: Landing, end: date, months: int = 11, rules: VenueRules = DEFAULT_RULES) -> dict:
-    """Raw rows of the last ``months`` months before ``end``, labelled by weekly chunk."""
+    """Raw rows of the last ``months`` months before ``end``, labelled by calendar week.
+
+    The first week is taken whole, so a later run names the same chunks and
+    replaces each by at least the rows it had.
+    """
     start = end - timedelta(days=round(months * 30.44))
+    start -= timedelta(days=start.weekday())
     return {
         "raw_tickets": maintenance.week_chunks(land.raw_tickets, start, end, "created_at", rules),
         "raw_transactions": maintenance.week_chunks(land.raw_transactions, start, end, "created_at", rules),

@@ -21,7 +21,7 @@ from gatehouse.plans import daily
 from gatehouse.session import new_run_dir
 from gatehouse.sources import budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
-from gatehouse.sources.tables import Landing
+from gatehouse.sources.tables import Landing, table_path
 from gatehouse.streaming import documents, webhooks
 from gatehouse.streaming import jobs as stream_jobs
 
@@ -450,15 +450,15 @@ def _webhook_secret(secret: str | None = None) -> str:
 
 # Signing secret of the synthetic landing data; real deployments set their own.
 SYNTHETIC_WEBHOOK_SECRET = "whsec_synthetic_4d7e21b9"
-ENVELOPE_FILE = "webhook_envelopes.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str, secret: str | None = None, sinks=stream_jobs.SINKS):
     """Run the webhook stream over the landed envelopes, feeding the named sinks."""
     land = Landing(spark, data_dir)
     tables = stream_jobs.WebhookTables(new_run_dir(spark, "webhooks"))
+    folder, files = stream_jobs.stream_source(spark, table_path(data_dir, "webhook_envelopes"))
     stream_jobs.run_webhook_stream(
-        spark, data_dir, tables, _webhook_secret(secret), land.raw_scans, file_glob=ENVELOPE_FILE,
+        spark, folder, tables, _webhook_secret(secret), land.raw_scans, file_glob=files,
         sinks=frozenset(sinks),
     )
     return land, tables
