@@ -78,11 +78,13 @@ def described(docs: DataFrame, words: int) -> DataFrame:
         shingler, counts = Shingler(words), np.zeros(1 << COUNTER_BITS, np.int32)
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for text in frame["text"]:
                 shingles = shingler(text)
                 counts[shingles >> np.uint64(64 - COUNTER_BITS)] += 1
-                rows.append((doc_id, shingles.size, set_id(shingles) if shingles.size else None, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set", "block", "counts"]).astype({"set": "Int64", "block": "Int64"})
+                rows.append((shingles.size, set_id(shingles) if shingles.size else None))
+            # A column of its own type: beside nulls, plain integers would be rounded to floats.
+            keys = pd.array([key for _, key in rows], dtype="Int64")
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [n for n, _ in rows], "set": keys, "block": None, "counts": None})
         blocks = counts.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(1))
         yield pd.DataFrame({"doc_id": None, "n": 0, "set": None, "block": used, "counts": [blocks[k].tobytes() for k in used]})
