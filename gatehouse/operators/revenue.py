@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES, VenueRules
-from gatehouse.functions.expressions import money, safe_div, paid, comp, redeemed
+from gatehouse.functions.expressions import money, money_sum0, safe_div, paid, comp, redeemed
 from gatehouse.session import computed_once
 
 
@@ -374,3 +374,18 @@ def refund_activity(fact: DataFrame) -> DataFrame:
             F.sum(money("net_price")).cast("double").alias("net_refunded"),
         )
     )
+
+
+def cashflow_by_partner(fact: DataFrame) -> DataFrame:
+    """Per purchase month, partner and cash state: tickets, orders and the money collected, awaited or given back.
+
+    Complimentary tickets count, missing prices are 0, and refunds stay in the
+    month of purchase with positive amounts, so the groups add up to the fact.
+    """
+    gross, net = money_sum0("gross_price"), money_sum0("net_price")
+    keys = [F.trunc("purchase_date", "month").alias("purchase_month"), "partner_name", "partner_type", "cashflow_status"]
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_distinct("transaction_id").alias("orders"),
+        gross.alias("gross"), net.alias("net"),
+        F.coalesce((F.sum(money(F.coalesce("gross_price", F.lit(0.0)))) - F.sum(money(F.coalesce("net_price", F.lit(0.0))))).cast("double"), F.lit(0.0)).alias("commission"),
+    )

@@ -8,6 +8,7 @@ query can run as is; pass other values as keyword arguments.
 from __future__ import annotations
 
 import os
+import warnings
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -438,6 +439,18 @@ def data_freshness(spark: SparkSession, data_dir: str, now: datetime = monitorin
     )
 
 
+def active_recipients(spark: SparkSession, data_dir: str, group_name: str = "board") -> DataFrame:
+    """Whom a report goes to; warns when nobody of the group is active."""
+    found = reports.active_recipients(Landing(spark, data_dir).email_recipients, group_name)
+    if found.isEmpty():
+        warnings.warn(f"report group {group_name!r} has no active member", stacklevel=2)
+    return found
+
+
+def cashflow_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.cashflow_by_partner(fact_of(spark, data_dir))
+
+
 # ---- webhook stream -------------------------------------------------------
 
 def _webhook_secret(secret: str | None = None) -> str:

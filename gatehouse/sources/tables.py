@@ -20,7 +20,7 @@ RAW_TABLES = (
     "legacy_audit",
     "monitor_entries",
 )
-DIMENSION_TABLES = ("partners", "ticket_types", "event_docs", "venue_events", "budget_sheet")
+DIMENSION_TABLES = ("partners", "ticket_types", "event_docs", "venue_events", "budget_sheet", "email_recipients")
 
 
 def table_path(data_dir: str, name: str) -> str:
