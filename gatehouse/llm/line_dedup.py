@@ -2,12 +2,11 @@
 
 A line's tokens are its sequences of five words.  They are ordered by rarity,
 rare ones first, so two similar lines must share one of their first tokens;
-length and position of shared tokens rule out most of the pairs left, and the
-similarity of the rest is computed.  A line that has an earlier match is removed.
+length, position of shared tokens and a bitmap of all tokens rule out most of the
+pairs left, and the similarity of the rest is computed.  A line that has an earlier match is removed.
 
-Equal lines are one before any shuffle, and a line is first compared with the
-earliest one that it may match; only if that one doesn't remove it are its other
-candidates compared.
+Equal lines are one before any shuffle, and a line is first compared with a few
+candidates; only if none of them removes it are all others compared.
 """
 
 from __future__ import annotations
@@ -18,24 +17,36 @@ from pyspark.sql import functions as F
 from gatehouse.llm.texts import few, stored
 
 #: Buckets in which tokens are counted by hash, to tell common ones from rare ones.
-BUCKETS = 4096
+BUCKETS = 1 << 16
+#: 64-bit parts of the bitmap of a line's tokens; a power of two.
+BITMAP_PARTS = 4
+#: Lines just before a line that are among its first candidates.
+NEAREST = 3
 
 
 def lines_of(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for shorter lines."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "said"))
     each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", " "), ""), lambda w: F.xxhash64(w)).alias("word"))
-    longer = each.where(F.size("word") >= words).select("doc_id", "line", F.col("word").alias("token"), "word")
-    for k in range(1, words):
-        mixed = F.zip_with("token", F.slice("word", k + 1, F.size("word")), lambda token, word: F.shiftleft(token, 5).bitwiseXOR(word))
-        longer = longer.select("doc_id", "line", mixed.alias("token"), "word")
-    return longer.select("doc_id", "line", F.array_distinct(F.slice("token", 1, F.size("word") - (words - 1))).alias("hashes"))
+    longer = each.where(F.size("word") >= words).select("doc_id", "line", F.col("word").alias("token"), F.size("word").alias("n"))
+    length = 1
+    while length < words:  # two sequences that meet or overlap make a longer one
+        step, bits = min(length, words - length), 2 * length + 3
+        mixed = F.zip_with("token", F.slice("token", step + 1, F.col("n")), lambda a, b: F.shiftleft(a, bits).bitwiseXOR(b))
+        longer = longer.select("doc_id", "line", mixed.alias("token"), "n")
+        length += step
+    return longer.select("doc_id", "line", F.array_distinct(F.slice("token", 1, F.col("n") - (words - 1))).alias("hashes"))
+
+
+def mixed_bits(hashes: Column, count: int) -> Column:
+    """A number below ``count``, a power of two, from the bits of a token's hash that depend on all its words."""
+    return F.shiftright(hashes, 40).bitwiseAND(count - 1).cast("int")
 
 
 def commonness(lines: DataFrame) -> Column:
     """An array literal: for each bucket of token hashes, the binary logarithm of its number of tokens."""
     counts = (
-        lines.select(F.explode("hashes").alias("hash")).groupBy((F.col("hash").bitwiseAND(BUCKETS - 1)).cast("int").alias("bucket"))
+        lines.select(F.explode_outer("hashes").alias("hash")).groupBy(mixed_bits(F.col("hash"), BUCKETS).alias("bucket"))
         .agg(F.ceil(F.log2(F.count("*") + 1)).alias("level")).collect()
     )
     levels = dict(map(tuple, counts))
@@ -44,18 +55,21 @@ def commonness(lines: DataFrame) -> Column:
 
 def by_rarity(hashes: Column, levels: Column) -> Column:
     """Token keys in their global order: the level of the token's bucket, then its hash."""
-    key = lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(BUCKETS - 1).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    key = lambda h: F.shiftleft(F.get(levels, mixed_bits(h, BUCKETS)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
     return F.sort_array(F.transform(hashes, key))
 
 
-def matching(pairs: DataFrame, docs: DataFrame, places: DataFrame, percent: int, words: int) -> DataFrame:
-    """Pairs of ``earlier`` and ``later`` lines whose Jaccard similarity is ``percent`` or more."""
-    pairs = stored(pairs, "line-pairs")
-    wanted = stored(pairs.select(F.col("earlier").alias("id")).union(pairs.select("later")).distinct().join(places, "id"), "wanted-lines")
+def tokens_of(ids: DataFrame, docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
+    """``id`` and all token ``hashes`` of the given lines, read again from the documents that hold them."""
+    wanted = stored(ids.join(places, "id"), "wanted-lines")
     texts = docs.select("doc_id", "text").join(few(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    tokens = stored(lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes").dropDuplicates(["id"]), "line-tokens")
+    return stored(lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes").dropDuplicates(["id"]), "line-tokens")
+
+
+def matching(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The ``id`` of each ``later`` line whose Jaccard similarity to its ``earlier`` one is ``percent`` or more."""
     both = pairs.join(tokens.toDF("earlier", "a"), "earlier").join(tokens.toDF("later", "b"), "later").withColumn("shared", F.size(F.array_intersect("a", "b")))
-    return both.where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("earlier", "later")
+    return both.where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select(F.col("later").alias("id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -81,8 +95,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     )
     places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("id", "place.*")
     places = stored(places, "places")
-    removed = stored(matching(earliest(shared, percent), docs, places, percent, words).select(F.col("later").alias("id")).distinct(), "removed")
-    rest = matching(others(shared, removed, percent), docs, places, percent, words).select(F.col("later").alias("id"))
+    first = stored(first_candidates(shared, percent), "line-pairs")
+    ids = first.select(F.col("earlier").alias("id")).union(first.select("later")).distinct()
+    removed = stored(matching(first, tokens_of(ids, docs, places, words), percent), "removed")
+    still_open = stored(shared.join(removed, "id", "left_anti").select("key").distinct(), "open-keys")
+    shared = stored(shared.join(still_open, "key", "left_semi"), "open-postings")
+    tokens = tokens_of(shared.select("id").distinct(), docs, places, words)
+    rest = matching(stored(others(shared.join(bitmaps(tokens), "id"), removed, percent), "line-pairs"), tokens, percent)
     removed = removed.union(rest).distinct().withColumn("matched", F.lit(True))
     return (
         lines.select("doc_id", "line", "id")
@@ -93,27 +112,51 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     )
 
 
-def earliest(shared: DataFrame, percent: int) -> DataFrame:
-    """For each line the earliest line with one of its first tokens, that of most such tokens."""
-    first = F.min(F.struct("place", "id", "n")).over(Window.partitionBy("key"))
-    near = (
-        shared.withColumn("first", first).select("id", "n", F.col("first.id").alias("earlier"), F.col("first.n").alias("m"))
-        .where((F.col("id") != F.col("earlier")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-    )
-    best = near.groupBy("id", "earlier").count().groupBy("id").agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
-    return best.select("earlier", F.col("id").alias("later"))
+def can_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether length, and position of a shared token, let two lines be similar enough; both have ``n`` and ``at``."""
+    rest = F.least(a["n"] - a["at"], b["n"] - b["at"])
+    long_enough = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
+    return long_enough & ((100 + percent) * rest >= percent * (a["n"] + b["n"]))
+
+
+def first_candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """A few earlier lines to compare each line with first, for each of its first tokens.
+
+    They are the most central earlier line, which has the fewest rarer tokens of its
+    own, and the nearest ones before it.  In a large family of edited copies nearly
+    every line that has a match has one among these, so their number stays linear.
+    """
+    order = Window.partitionBy("key").orderBy("place", "id")
+    line = F.struct("at", "place", "id", "n")
+    central = F.min(line).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.array(central, *[F.lag(line, k).over(order) for k in range(1, NEAREST + 1)])
+    near = shared.select(line.alias("later"), before.alias("before")).select("later", F.explode_outer("before").alias("earlier"))
+    return near.where(can_match(F.col("earlier"), F.col("later"), percent)).select(F.col("earlier.id").alias("earlier"), F.col("later.id").alias("later")).distinct()
+
+
+def bitmaps(tokens: DataFrame) -> DataFrame:
+    """``id`` and ``bits``: each token flips one of the bits, so sets differ in at least as many tokens as bits."""
+    none = F.lit(0).cast("long")
+
+    def part(k: int) -> Column:
+        place = lambda h: mixed_bits(h, 64 * BITMAP_PARTS) - 64 * k
+        bit = lambda h: F.when(place(h).between(0, 63), F.call_function("shiftleft", F.lit(1).cast("long"), place(h))).otherwise(none)
+        return F.aggregate("hashes", none, lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    return tokens.select("id", F.struct(*[part(k).alias(f"part{k}") for k in range(BITMAP_PARTS)]).alias("bits"))
 
 
 def others(shared: DataFrame, removed: DataFrame, percent: int) -> DataFrame:
-    """All candidates of the lines that aren't removed yet, after the length and position filters."""
+    """All candidates of the lines that aren't removed yet, after the length, position and bitmap filters."""
     a, b = shared.alias("a"), shared.join(removed, "id", "left_anti").alias("b")
-    rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     total = F.col("a.n") + F.col("b.n")
-    long_enough = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
     # The shorter line shares a token among fewer of its first ones than the longer line does.
     indexed = F.when(F.col("a.n") <= F.col("b.n"), F.struct("a.n", "a.at")).otherwise(F.struct("b.n", "b.at"))
     among_first = indexed["at"] <= indexed["n"] - F.ceil(2 * percent * indexed["n"] / (100 + percent))
-    possible = long_enough & among_first & ((100 + percent) * rest >= percent * total)
+    unlike = sum(F.bit_count(F.col(f"a.bits.part{k}").bitwiseXOR(F.col(f"b.bits.part{k}"))) for k in range(BITMAP_PARTS))
+    alike_enough = (100 + percent) * (total - unlike) >= 2 * percent * total
+    sides = [F.struct(f"{side}.n", f"{side}.at") for side in "ab"]
+    possible = can_match(*sides, percent) & among_first & alike_enough
     return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.place") < F.col("b.place")) & possible).select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct()
 
 

@@ -69,6 +69,18 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_lines_of_a_large_family_go_as_comparing_all_pairs_says(spark):
+    draw = random.Random(5)
+    base = words(draw, 70)
+    lines = [edited(draw, base, draw.randint(0, 5)) for _ in range(120)] + [["same"] * 9, ["same"] * 12]
+    said = [{tuple(line[k : k + 5]) for k in range(len(line) - 4)} for line in lines]
+    similar = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    expected = {k for k, line in enumerate(said) if any(similar(line, other) for other in said[:k])}
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    assert {row.doc_id for row in line_dedup.remove_repeated_lines(docs).where("text = ''").collect()} == expected
+    assert 20 < len(expected) < 121
+
+
 def test_leaks_are_found_despite_edits(spark):
     draw = random.Random(2)
     items = {k: " ".join(words(draw, 40)) for k in range(5)}
