@@ -18,7 +18,7 @@ from gatehouse.config import DEFAULT_RULES
 from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
-from gatehouse.plans import daily
+from gatehouse.plans import daily, exports
 from gatehouse.session import new_run_dir
 from gatehouse.sources import budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
@@ -558,3 +558,8 @@ def backfill_history_load(spark: SparkSession, data_dir: str, end: date = AS_OF,
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket fact as read back from its NDJSON and CSV exports, after a check that nothing changed."""
+    return exports.export_and_verify(ticket_fact_build(spark, data_dir), new_run_dir(spark, "exports"))

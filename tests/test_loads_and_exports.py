@@ -6,6 +6,8 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from gatehouse.operators import reports
 from gatehouse.plans import catalog, exports, queries
 from gatehouse.sources import schemas, vendor
@@ -95,6 +97,17 @@ def test_csv_keeps_quotes_commas_newlines_and_empty_text(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted((r["k"], r["v"]) for r in rows)
 
 
+def test_verified_export_returns_both_formats_and_reports_a_lost_value(spark, scratch_dir):
+    schema = "ticket_id string, note string, price double, at timestamp"
+    at = datetime(2026, 3, 1, 12, 0, 0, 123456)
+    rows = [("1", ' a,"b"\r\n\\ é ', 0.1 + 0.2, at), ("2", "", None, None), ("3", None, 1e-300, at)]
+    back = exports.export_and_verify(spark.createDataFrame(rows, schema), os.path.join(scratch_dir, "verified"))
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[:2]) == [(form, *row) for form in ("csv", "ndjson") for row in rows]
+    null_mark = spark.createDataFrame([("1", "\\N", None, None)], schema)
+    with pytest.raises(ValueError, match="csv"):
+        exports.export_and_verify(null_mark, os.path.join(scratch_dir, "null_mark"))
+
+
 def test_catalog_publishes_views_with_descriptions(spark, sf001):
     listing = catalog.publish_catalog(spark, {"tickets_fact": queries.fact_of(spark, sf001)}, catalog.FACT_DESCRIPTIONS)
     described = {r.column: r.description for r in listing.collect()}
@@ -104,10 +117,10 @@ def test_catalog_publishes_views_with_descriptions(spark, sf001):
 
 def test_active_recipients_of_a_group(spark):
     # Made-up report recipients.
-    schema = "email string, name string, group_name string, is_active boolean"
+    schema = "email string, display_name string, group_name string, is_active boolean"
     people = frame(spark, schema, [
-        {"email": "a@example.test", "name": "A", "group_name": "daily", "is_active": True},
-        {"email": "b@example.test", "name": "B", "group_name": "daily", "is_active": False},
-        {"email": "c@example.test", "name": "C", "group_name": "weekly", "is_active": True},
+        {"email": "a@example.test", "display_name": "A", "group_name": "daily", "is_active": True},
+        {"email": "b@example.test", "display_name": "B", "group_name": "daily", "is_active": False},
+        {"email": "c@example.test", "display_name": "C", "group_name": "weekly", "is_active": True},
     ])
-    assert [r.email for r in reports.active_recipients(people, "daily").collect()] == ["a@example.test"]
+    assert list(map(tuple, reports.active_recipients(people, "daily").collect())) == [("a@example.test", "A")]
