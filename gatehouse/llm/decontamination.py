@@ -4,6 +4,10 @@ A passage that differs from an item of n characters by at most k edits shares
 at least n - q + 1 - kq of its q-grams, and all of them near one diagonal.  So
 shared q-grams are counted in overlapping bands of diagonals, and only where the
 count reaches this bound is the passage aligned with the item, inside its band.
+
+Texts also quote items in part, or lose single lines of them.  Where enough
+q-grams of an item lie close together, those on near diagonals are joined to
+parts, each part is aligned by itself, and half of the item is enough.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from gatehouse.llm.texts import text_function, text_or_empty
 Q = 12
 #: Items shorter than this are too common as phrases to tell a leak.
 LEAST_CHARS = 25
+#: Characters of an item between two shared q-grams, up to which both can belong to one part; tried in turn.
+GAPS = (3 * Q, Q + 1, 1)
+#: How far the diagonals of neighbours in one part can lie apart.
+DRIFT = 3
 #: Characters of benchmark items that are sent to the tasks at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
@@ -88,12 +96,14 @@ class Searcher:
     """All q-grams of a block of items, and the search for them."""
 
     def __init__(self, items: list[tuple], edit_share: float):
+        self.edit_share = edit_share
         self.ids = [key for key, _ in items]
         self.codes = [normal_codes(text)[0] for _, text in items]
         size = np.array([c.size for c in self.codes], np.int64)
         self.budget = np.minimum((edit_share * size).astype(np.int64), (size - Q) // Q)
         self.bound = size - Q + 1 - Q * self.budget
         self.width = self.budget + 1
+        self.size = size
         grams = [gram_hashes(c) for c in self.codes]
         item = np.repeat(np.arange(len(items)), [g.size for g in grams])
         at = np.concatenate([np.arange(g.size) for g in grams])
@@ -103,15 +113,18 @@ class Searcher:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.hashes >> np.uint32(32 - FILTER_BITS)] = True
 
-    def regions(self, hashes: np.ndarray) -> np.ndarray:
-        """Item and band of each region that shares enough q-grams, as rows."""
+    def shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place in the item and place in the text of each shared q-gram."""
         position = np.flatnonzero(self.seen[hashes >> np.uint32(32 - FILTER_BITS)])
         first = np.searchsorted(self.hashes, hashes[position], "left")
         count = np.searchsorted(self.hashes, hashes[position], "right") - first
         total = int(count.sum())
         entry = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(total)
-        item = self.item[entry]
-        band = (np.repeat(position, count) - self.at[entry]) // self.width[item]
+        return self.item[entry], self.at[entry], np.repeat(position, count)
+
+    def regions(self, item: np.ndarray, at: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Item and band of each region that shares enough q-grams, as rows."""
+        band = (position - at) // self.width[item]
         keys, shared = np.unique((item << 40) + band + (1 << 39), return_counts=True)
         # A band of double width begins at every band, so no region is cut by an edge.
         following = np.append((keys[1:] == keys[:-1] + 1) * shared[1:], 0) if keys.size else shared
@@ -120,11 +133,51 @@ class Searcher:
         enough = (shared + following >= self.bound[item]) | (before & (shared >= self.bound[item]))
         return np.stack([item, (keys & ((1 << 40) - 1)) - (1 << 39)], 1)[enough]
 
+    def passages(self, item: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Item and first character of each passage that may hold half of the item in parts, as rows.
+
+        A passage has four times the item's length and begins at every half of
+        that.  A part has two q-grams for each 25 characters, or three for 50.
+        """
+        keys, shared = np.unique((item << 40) + position // (2 * self.size[item]), return_counts=True)
+        following = np.append((keys[1:] == keys[:-1] + 1) * shared[1:], 0) if keys.size else shared
+        item = keys >> 40
+        enough = (shared + following > self.size[item] // (2 * LEAST_CHARS)) & (self.size[item] >= 2 * LEAST_CHARS)
+        return np.stack([item, (keys & ((1 << 40) - 1)) * 2 * self.size[item]], 1)[enough]
+
+    def in_parts(self, item: int, text: np.ndarray, at: np.ndarray, position: np.ndarray) -> Match | None:
+        """An item of which the text holds at least half, in parts that share the given q-grams.
+
+        The edits are those inside the parts and the characters that are in none.
+        """
+        codes = self.codes[item]
+        held, edits, start, end = np.zeros(codes.size, bool), 0, text.size, 0
+        diagonal = position - at
+        order = np.argsort(diagonal, kind="stable")
+        group = np.cumsum(np.diff(diagonal[order], prepend=diagonal[order[0]]) > DRIFT)
+        order = order[np.lexsort((at[order], group))]
+        at, diagonal = at[order], diagonal[order]
+        for gap in GAPS:
+            edges = np.flatnonzero((np.diff(group, prepend=-1) > 0) | (np.diff(at, prepend=0) > gap))
+            for i, j in zip(edges, np.append(edges[1:], at.size)):
+                first, last = int(at[i]), int(at[j - 1]) + Q
+                if last - first < LEAST_CHARS or held[first:last].all():
+                    continue
+                budget = int(self.edit_share * (last - first))
+                near = diagonal[i:j] + first
+                match = aligned(codes[first:last], text, int(near.min()) - budget, int(near.max()) + budget, budget)
+                if match:
+                    held[first:last] = True
+                    edits, start, end = edits + match.edits, min(start, match.start), max(end, match.end)
+        missing = int(codes.size - held.sum())
+        return Match(missing + edits, start, end) if 2 * missing <= codes.size else None
+
     def __call__(self, text: str) -> list[dict]:
         """The best match of each item that the text holds."""
         codes, origin = normal_codes(text)
         best: dict[int, Match] = {}
-        for item, band in self.regions(gram_hashes(codes)):
+        items, at, position = self.shared(gram_hashes(codes))
+        for item, band in self.regions(items, at, position):
             if item in best and best[item].edits == 0:
                 continue
             width, budget = int(self.width[item]), int(self.budget[item])
@@ -132,6 +185,14 @@ class Searcher:
             match = aligned(self.codes[item], codes, low, low + 2 * width + 2 * budget, budget)
             if match and (item not in best or match.edits < best[item].edits):
                 best[item] = match
+        whole = set(best)
+        for item, first in self.passages(items, position):
+            if item in whole:
+                continue
+            inside = (items == item) & (position >= first) & (position < first + 4 * self.size[item])
+            match = self.in_parts(item, codes, at[inside], position[inside])
+            if match and (item not in best or match.edits < best[item].edits):
+                best[item] = match
         return [
             {"item_id": self.ids[k], "edits": m.edits, "start": int(origin[m.start]), "end": int(origin[m.end - 1]) + 1} for k, m in sorted(best.items())
         ]
@@ -151,8 +212,11 @@ def benchmark_matches(benchmark: DataFrame, edit_share: float = 0.06) -> Column:
 
     An array of ``item_id``, ``edits``, ``start`` and ``end`` in code points,
     empty where nothing matches: an item counts as found where a passage equals
-    it but for case, blanks and edits of at most ``edit_share`` of its length.  Items
-    shorter than 25 characters are not looked for.  Null and empty texts hold none.
+    it but for case, blanks and edits of at most ``edit_share`` of its length, or where
+    parts of 25 characters or more, each as equal, hold at least half of it close
+    together.  Then ``edits`` also counts its characters outside the parts, and ``start``
+    and ``end`` enclose them.  Items shorter than 25 characters are not looked for.
+    Null and empty texts hold none.
     """
     item_type = dict(benchmark.dtypes)["item_id"]
     returns = f"array<struct<item_id:{item_type},edits:int,start:int,end:int>>"

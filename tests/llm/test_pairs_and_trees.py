@@ -95,6 +95,26 @@ def test_leaks_are_found_despite_edits(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_are_found_in_part(spark):
+    draw = random.Random(12)
+    lines = {k: [" ".join(words(draw, 12)) for _ in range(3)] for k in range(4)}
+    half = "\n".join(lines[2])
+    half = half[: len(half) * 6 // 10]
+    edited_half = half[:30] + "#" + half[31:70] + half[71:]
+    texts = {
+        1: f"before\n{lines[0][0]}\n{lines[0][2]}\nafter",  # lost its middle line
+        2: f"{lines[1][0]}\n{' '.join(words(draw, 9))}\n{lines[1][2]}",
+        3: f"{' '.join(words(draw, 300))} {edited_half} {' '.join(words(draw, 300))}",
+        4: f"only one line: {lines[3][1]}",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, "\n".join(said)) for k, said in lines.items()], "item_id long, text string")
+    rows = {(row.doc_id, row.item_id): row for row in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(rows) == {(1, 0), (2, 1), (3, 2)}
+    assert texts[1][rows[1, 0].start : rows[1, 0].end].strip() == f"{lines[0][0]}\n{lines[0][2]}"
+    assert abs(rows[1, 0].edits - len(lines[0][1])) <= 2
+
+
 def test_digest_index_remembers_earlier_documents(spark, scratch_dir):
     rows = [(5, "a  b"), (3, "a\tb"), (4, "c"), (9, None), (8, ""), (4, "c")]
     docs = spark.createDataFrame([(k, t, True) for k, t in rows], "doc_id long, text string, kept boolean")
