@@ -151,7 +151,8 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
     """The pairs of sets (``a``, ``b``) whose similarity reaches the threshold.
 
     Each set's n-grams are cut into fragments of the global hash order; a pair's
-    overlap is counted per fragment and summed.
+    overlap is counted per fragment and summed.  Each set has its fragments once,
+    however many rows have its ``doc_id``, and only from a text with that set.
     """
     pairs = stored(pairs, "candidates")
     involved = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set").select("set", "doc_id"), "involved")
@@ -162,12 +163,15 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
             rows = []
             for key, text in zip(frame["set"], frame["text"]):
                 shingles = shingler(text)
+                if not shingles.size or set_id(shingles) != key:
+                    continue
                 edges = np.searchsorted(shingles >> np.uint64(61), np.arange(FRAGMENTS + 1))
                 rows += [(key, k, shingles.size, shingles[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
             yield pd.DataFrame(rows, columns=["set", "fragment", "n", "grams"])
 
     fragments = stored(
-        docs.select("doc_id", "text").join(few(involved), "doc_id").select("set", "text").mapInPandas(cut, "set long, fragment int, n long, grams binary"), "fragments"
+        docs.select("doc_id", "text").join(few(involved), "doc_id").select("set", "text").mapInPandas(cut, "set long, fragment int, n long, grams binary")
+        .dropDuplicates(["set", "fragment"]), "fragments"
     )
 
     @F.pandas_udf("long")

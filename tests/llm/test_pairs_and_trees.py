@@ -57,6 +57,17 @@ def test_ngram_join_equals_all_pairs(spark, size, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {k: (len(sets[k]), c) for k, c in families(links, sets).items()}
 
 
+def test_repeated_rows_do_not_link_unlike_documents(spark):
+    draw = random.Random(6)
+    base = words(draw, 100)
+    unlike = base[:85] + words(draw, 15)
+    near = edited(draw, base, 1)
+    rows = [(1, " ".join(base))] * 3 + [(2, " ".join(unlike))] * 3 + [(3, " ".join(near))] * 2 + [(3, " ".join(words(draw, 80)))]
+    found = ngram_join.join_ngrams(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(row.doc_id, row.component_id) for row in found if row.n_shingles == 96} == {(1, 1), (2, 2), (3, 1)}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     draw = random.Random(8)
     line = words(draw, 60)
