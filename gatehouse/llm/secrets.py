@@ -26,8 +26,13 @@ ASSIGNMENT = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x2
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 
+#: A line break as it is or escaped, as in JSON and settings files, and the indentation behind it.
+LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 #: Base64 over one or more lines, and hex; 40 characters hold no private key of any kind yet.
-BASE64_BLOCK = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The letter of an escaped control character isn't part of the block behind it.
+BASE64_BLOCK = re.compile(rf"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/]{{40,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+#: How the encoded private keys begin: a DER sequence, or the magic of OpenSSH.
+KEY_STARTS = ("M", "b3Bl")
 HEX_BLOCK = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){40,}")
 #: Base64url of an object that opens with a quoted name, and two more parts.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
@@ -88,11 +93,17 @@ def ssh_key_length(data: bytes) -> int:
 def private_keys(text: str):
     """Start and end of each encoded private key."""
     for match in BASE64_BLOCK.finditer(text):
-        block = match.group()
-        packed = re.sub(r"[\r\n=]", "", block)
-        data = base64.b64decode(packed[: len(packed) // 4 * 4] + padded(packed[len(packed) // 4 * 4 :]))
-        if size := der_key_length(data) or ssh_key_length(data):
-            yield match.start(), match.start() + encoded_end(block, -(-size * 4 // 3))
+        block, end = match.group(), 0
+        packed, before = LINE_BREAK.sub("", block).rstrip("="), 0
+        for start, line in encoded_lines(block):
+            # Other encoded lines can stand right before a key.
+            if start >= end and line.startswith(KEY_STARTS):
+                rest = packed[before:]
+                data = base64.b64decode(rest[: len(rest) // 4 * 4] + padded(rest[len(rest) // 4 * 4 :]))
+                if size := der_key_length(data) or ssh_key_length(data):
+                    end = start + encoded_end(block[start:], -(-size * 4 // 3))
+                    yield match.start() + start, match.start() + end
+            before += len(line)
     for match in HEX_BLOCK.finditer(text):
         data = binascii.unhexlify(match.group())
         if size := der_key_length(data) or ssh_key_length(data):
@@ -103,13 +114,22 @@ def padded(rest: str) -> str:
     return rest + "=" * (-len(rest) % 4) if len(rest) > 1 else ""
 
 
+def encoded_lines(block: str):
+    """Offset and symbols of each line of a wrapped base64 block."""
+    at = 0
+    for line_break in LINE_BREAK.finditer(block):
+        yield at, block[at : line_break.start()]
+        at = line_break.end()
+    yield at, block[at:].rstrip("=")
+
+
 def encoded_end(block: str, symbols: int) -> int:
     """Offset in a wrapped base64 block behind so many symbols and the padding."""
     at = 0
-    for line in re.finditer(r"[^\r\n=]+", block):
-        taken = min(symbols, len(line.group()))
+    for start, line in encoded_lines(block):
+        taken = min(symbols, len(line))
         symbols -= taken
-        at = line.start() + taken
+        at = start + taken
         if not symbols:
             break
     while at < len(block) and block[at] == "=":

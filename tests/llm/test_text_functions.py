@@ -80,9 +80,14 @@ def test_secrets_are_confirmed_by_structure(spark):
     ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + (1).to_bytes(4, "big") + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"s" * 90))
     wrapped = "\n".join(re.findall(".{1,64}", base64.b64encode(rsa).decode()))
     web = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
+    escaped, indented = wrapped.replace("\n", "\\n"), wrapped.replace("\n", "\n    ")
     token = f"{web({'alg': 'HS256', 'typ': 'JWT'})}.{web({'sub': 7})}.c2lnbmF0dXJl"
     texts = {
         "pem": (f"-----BEGIN KEY-----\n{wrapped}\n-----END", [("private_key", wrapped)]),
+        "json": (f'{{"key": "-----BEGIN KEY-----\\n{escaped}\\n-----END"}}', [("private_key", escaped)]),
+        "env": (f'KEY="{escaped}"'.replace("\\n", "\\r\\n"), [("private_key", escaped.replace("\\n", "\\r\\n"))]),
+        "yaml": (f"key: |\n    -----BEGIN KEY-----\n    {indented}\n    -----END", [("private_key", indented)]),
+        "behind": (f"    {'Zm9v' * 16}\n    {indented}", [("private_key", indented)]),
         "hex": (f"é {rsa.hex()}", [("hex", rsa.hex()), ("private_key", rsa.hex())]),
         "ssh": (f"k {base64.b64encode(ssh).decode()} end", [("private_key", base64.b64encode(ssh).decode())]),
         "broken": (base64.b64encode(broken).decode(), []),
