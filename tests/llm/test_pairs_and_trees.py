@@ -80,6 +80,16 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_repeated_lines_without_spaces_go(spark):
+    tabs = "\t".join(words(random.Random(9), 12))
+    script, other = "これは空白のない文字で書かれた長い一行です。", "これは空白のない文字で書かれた別の一行です。"
+    wide = "https://example.org/" + "a" * 40
+    texts = {1: f"{tabs}\n{script}\n短い行\n{wide} x", 2: f"{tabs}\n{script}\n短い行\n{other}\n{wide}\tx", 3: f"{tabs.replace(chr(9), ' ')}\nend"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {row.doc_id: row.text for row in line_dedup.remove_repeated_lines(docs).collect()}
+    assert kept == {1: texts[1], 2: f"短い行\n{other}", 3: "end"}
+
+
 def test_lines_of_a_large_family_go_as_comparing_all_pairs_says(spark):
     draw = random.Random(5)
     base = words(draw, 70)
