@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import byte_bpe, decontamination, exact_dedup, language, line_dedup, ngram_join, quality, secrets, token_counts
+from gatehouse.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    ngram_join,
+    quality,
+    secrets,
+    source_divergence,
+    token_alignment,
+    token_counts,
+    vector_search,
+)
 from gatehouse.llm.texts import held_out_rows, tokenizer_file
 from gatehouse.session import new_run_dir
 
@@ -85,3 +98,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, freed of lines that match a line of an earlier document or further up."""
     return line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by inner product of every fiftieth vector, among all others."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens by a byte-level and a sentence-piece vocabulary, aligned."""
+    files = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.alignment_strength(table(spark, folder, "documents"), *files)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
