@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.texts import slices, stored
-from gatehouse.llm.token_counts import byte_characters
+from gatehouse.llm.token_counts import CACHED_PIECES, SPLIT, UNSETTLED, byte_characters
 
 #: Characters that are tokenized at once; bounds the memory of a task.
 SLICE_CHARS = 1_000_000
@@ -29,32 +31,65 @@ SLICE_CHARS = 1_000_000
 ALIGNED = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``a`` and in ``b`` of the ends that both hold.  Both ascend and have the same last value."""
-    at_a: list[int] = []
-    at_b: list[int] = []
+    runs = [(0, 0, 0)]
     i = j = 0
     n = len(a)
     while i < n:
-        if a[i] == b[j]:
-            # Probe at this distance between the positions: two, four, eight ends at once, as long as all agree.
-            run, probe = 1, 2
-            while a[i + run : i + run + probe] == b[j + run : j + run + probe] and i + run < n:
-                run = min(run + probe, n - i)
+        end_a, end_b = a[i], b[j]
+        if end_a == end_b:
+            # Probe at this distance between the positions: one, two, four more ends at once, as long as all agree.
+            run = probe = 1
+            while i + run < n and a[i + run : i + run + probe] == b[j + run : j + run + probe]:
+                run += probe
                 probe *= 2
             while probe > 1:  # the first difference lies within the last probe
                 probe //= 2
-                if i + run + probe <= n and a[i + run : i + run + probe] == b[j + run : j + run + probe]:
+                if a[i + run : i + run + probe] == b[j + run : j + run + probe]:
                     run += probe
-            at_a.extend(range(i, i + run))
-            at_b.extend(range(j, j + run))
+            run = min(run, n - i)
+            runs.append((i, j, run))
             i += run
             j += run
-        elif a[i] < b[j]:
+        elif end_a < end_b:
             i += 1
         else:
             j += 1
-    return at_a, at_b
+    first_a, first_b, size = np.array(runs).T
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return np.repeat(first_a, size) + within, np.repeat(first_b, size) + within
+
+
+class WordIds:
+    """Token ids of texts that are cut into words; a recurring word is encoded once.
+
+    ``token_bytes`` holds the bytes of each id.  A text has ids only if those of
+    all its words give the words back.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]):
+        self.encode = encode
+        self.token_bytes = token_bytes
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+
+    def learn_from(self, texts: list[list[str]]) -> None:
+        """Encodes the words of these texts that aren't known yet."""
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+            self.changed.clear()
+        words = list({word for text in texts for word in text} - self.known.keys())
+        for word, ids in zip(words, self.encode(words)):
+            self.known[word] = np.array(ids, np.uint32).tobytes()
+            if b"".join(map(self.token_bytes.__getitem__, ids)) != word.encode():
+                self.changed.add(word)
+
+    def __call__(self, words: list[str]) -> np.ndarray | None:
+        """Ids of one text; None if they don't stand for its bytes."""
+        if not self.changed.isdisjoint(words):
+            return None
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32).astype(np.int64)
 
 
 class Aligned(NamedTuple):
@@ -68,7 +103,16 @@ class Aligned(NamedTuple):
 
 
 class Aligner:
-    """Encodes texts with a byte-level tokenizer (A) and a sentence-piece model (B) and aligns the tokens."""
+    """Encodes texts with a byte-level tokenizer (A) and a sentence-piece model (B) and aligns the tokens.
+
+    A's tokens never cross the bounds of its own split pattern.  B's never hold a
+    space after another character, unless its vocabulary has such a piece; then
+    texts are encoded whole.
+    """
+
+    split_a = regex.compile(SPLIT)
+    #: Spaces and the word after them; those that end the text belong to its last word.
+    split_b = re.compile(r" +[^ ]+(?: +\Z)?| +")
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -83,26 +127,37 @@ class Aligner:
         for entry, at in self.a.get_vocab().items():
             self.bytes_a[at] = entry.encode() if at in special else bytes(byte_of[c] for c in entry)
         self.bytes_b = [self.piece_bytes(at) for at in range(self.b.get_piece_size())]
+        self.crossing = any(re.search("[^▁]▁", self.b.id_to_piece(at)) for at in range(self.b.get_piece_size()))
+        self.ids_a = WordIds(lambda words: [found.ids for found in self.a.encode_batch(words, add_special_tokens=False)], self.bytes_a)
+        self.ids_b = WordIds(lambda words: self.b.encode([word[1:] for word in words], num_threads=1), self.bytes_b)
         self.size_a, self.size_b = (np.fromiter(map(len, known), np.int64, len(known)) for known in (self.bytes_a, self.bytes_b))
         # Ids as they are listed: followed by a comma within a side, by "|" between the sides, by ";" between groups.
-        self.listed = [f"{at}{mark}".encode() for mark in ",|;" for at in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.listed = np.array([f"{at}{mark}".encode() for mark in ",|;" for at in range(max(len(self.bytes_a), len(self.bytes_b)))])
 
     def piece_bytes(self, at: int) -> bytes:
         piece = self.b.id_to_piece(at)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(at) else piece.replace("▁", " ").encode()
 
-    def __call__(self, texts: list[str]) -> list[Aligned]:
-        by_a = self.a.encode_batch([f" {text}" for text in texts], add_special_tokens=False)
-        by_b = self.b.encode(texts, num_threads=1)
-        return [self.align(text, a.ids, b) if text else Aligned() for text, a, b in zip(texts, by_a, by_b)]
+    def words_a(self, text: str) -> list[str]:
+        if UNSETTLED.search(text):
+            return [text[start:end] for _, (start, end) in self.a.pre_tokenizer.pre_tokenize_str(text)]
+        return self.split_a.findall(text)
 
-    def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> Aligned:
-        whole = f" {text}".encode()
-        if any(b"".join(map(known.__getitem__, ids)) != whole for known, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
+    def words_b(self, text: str) -> list[str]:
+        return [text] if self.crossing else self.split_b.findall(text)
+
+    def __call__(self, texts: list[str]) -> list[Aligned]:
+        spaced = [f" {text}" for text in texts if text]
+        by_a, by_b = [self.words_a(text) for text in spaced], [self.words_b(text) for text in spaced]
+        self.ids_a.learn_from(by_a)
+        self.ids_b.learn_from(by_b)
+        found = iter([self.align(self.ids_a(a), self.ids_b(b)) for a, b in zip(by_a, by_b)])
+        return [next(found) if text else Aligned() for text in texts]
+
+    def align(self, a: np.ndarray | None, b: np.ndarray | None) -> Aligned:
+        if a is None or b is None:
             return Aligned()
-        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         at_a, at_b = common_ends(np.cumsum(self.size_a[a]).tolist(), np.cumsum(self.size_b[b]).tolist())
-        at_a, at_b = np.array(at_a), np.array(at_b)
         return Aligned(len(a), len(b), len(at_a), self.digest(a, b, at_a, at_b), a[at_a] << 32 | b[at_b])
 
     def digest(self, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> str:
@@ -117,7 +172,8 @@ class Aligner:
         both = np.empty(len(a) + len(b), np.int64)
         both[np.arange(len(a)) + before] = a
         both[np.arange(len(b)) + so_far] = b
-        return hashlib.sha256(b"".join(map(self.listed.__getitem__, both.tolist()))[:-1]).hexdigest()
+        listed = self.listed[both].tobytes().translate(None, b"\0")  # numpy fills short entries up with zero bytes
+        return hashlib.sha256(listed[:-1]).hexdigest()
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:

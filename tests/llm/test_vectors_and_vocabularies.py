@@ -57,7 +57,7 @@ def test_common_ends_are_those_that_both_lists_hold():
         a, b = (sorted({*random.sample(range(1, size + 1), random.randint(0, size)), size}) for _ in range(2))
         at_a, at_b = common_ends(a, b)
         assert [a[i] for i in at_a] == [b[j] for j in at_b] == sorted({*a} & {*b})
-    assert common_ends([], []) == ([], [])
+    assert [len(at) for at in common_ends([], [])] == [0, 0]
 
 
 def plain_alignment(texts: dict) -> list[tuple]:
