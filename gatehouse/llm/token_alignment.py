@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from gatehouse.llm.texts import slices, stored
-from gatehouse.llm.token_counts import CACHED_PIECES, SPLIT, UNSETTLED, byte_characters
+from gatehouse.llm.token_counts import SPLIT, UNSETTLED, byte_characters
 
 #: Characters that are tokenized at once; bounds the memory of a task.
 SLICE_CHARS = 1_000_000
@@ -61,37 +63,6 @@ def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first_a, size) + within, np.repeat(first_b, size) + within
 
 
-class WordIds:
-    """Token ids of texts that are cut into words; a recurring word is encoded once.
-
-    ``token_bytes`` holds the bytes of each id.  A text has ids only if those of
-    all its words give the words back.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]):
-        self.encode = encode
-        self.token_bytes = token_bytes
-        self.known: dict[str, bytes] = {}
-        self.changed: set[str] = set()
-
-    def learn_from(self, texts: list[list[str]]) -> None:
-        """Encodes the words of these texts that aren't known yet."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-            self.changed.clear()
-        words = list({word for text in texts for word in text} - self.known.keys())
-        for word, ids in zip(words, self.encode(words)):
-            self.known[word] = np.array(ids, np.uint32).tobytes()
-            if b"".join(map(self.token_bytes.__getitem__, ids)) != word.encode():
-                self.changed.add(word)
-
-    def __call__(self, words: list[str]) -> np.ndarray | None:
-        """Ids of one text; None if they don't stand for its bytes."""
-        if not self.changed.isdisjoint(words):
-            return None
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32).astype(np.int64)
-
-
 class Aligned(NamedTuple):
     """Tokens of one text, how many groups they form, the groups' digest and the linked pairs of ids."""
 
@@ -103,34 +74,21 @@ class Aligned(NamedTuple):
 
 
 class Aligner:
-    """Encodes texts with a byte-level tokenizer (A) and a sentence-piece model (B) and aligns the tokens.
-
-    A's tokens never cross the bounds of its own split pattern.  B's never hold a
-    space after another character, unless its vocabulary has such a piece; then
-    texts are encoded whole.
-    """
-
-    split_a = regex.compile(SPLIT)
-    #: Spaces and the word after them; those that end the text belong to its last word.
-    split_b = re.compile(r" +[^ ]+(?: +\Z)?| +")
+    """Encodes texts with a byte-level tokenizer (A) and a sentence-piece model (B) and aligns the tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=pieces)
+        definition = json.loads(byte_level)
+        special = {t["id"]: t["content"].encode() for t in definition.get("added_tokens", [])}
+        vocabulary = {at: entry for entry, at in definition["model"]["vocab"].items()} | special
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        special = {t["id"] for t in json.loads(byte_level).get("added_tokens", [])}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for entry, at in self.a.get_vocab().items():
-            self.bytes_a[at] = entry.encode() if at in special else bytes(byte_of[c] for c in entry)
+        self.bytes_a = [vocabulary[at] if at in special else bytes(byte_of[c] for c in vocabulary[at]) for at in range(len(vocabulary))]
+        self.b = SentencePieceProcessor(model_proto=pieces)
         self.bytes_b = [self.piece_bytes(at) for at in range(self.b.get_piece_size())]
-        self.crossing = any(re.search("[^▁]▁", self.b.id_to_piece(at)) for at in range(self.b.get_piece_size()))
-        self.ids_a = WordIds(lambda words: [found.ids for found in self.a.encode_batch(words, add_special_tokens=False)], self.bytes_a)
-        self.ids_b = WordIds(lambda words: self.b.encode([word[1:] for word in words], num_threads=1), self.bytes_b)
         self.size_a, self.size_b = (np.fromiter(map(len, known), np.int64, len(known)) for known in (self.bytes_a, self.bytes_b))
+        # Ids follow the order of the merge rules, so they serve as ranks of the faster encoder.
+        ranks = {entry: at for at, entry in enumerate(self.bytes_a) if at not in special}
+        self.a = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.byte_level = byte_level
         # Ids as they are listed: followed by a comma within a side, by "|" between the sides, by ";" between groups.
         self.listed = np.array([f"{at}{mark}".encode() for mark in ",|;" for at in range(max(len(self.bytes_a), len(self.bytes_b)))])
 
@@ -138,25 +96,27 @@ class Aligner:
         piece = self.b.id_to_piece(at)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(at) else piece.replace("▁", " ").encode()
 
-    def words_a(self, text: str) -> list[str]:
-        if UNSETTLED.search(text):
-            return [text[start:end] for _, (start, end) in self.a.pre_tokenizer.pre_tokenize_str(text)]
-        return self.split_a.findall(text)
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer's own library, for characters on whose class its split pattern's versions may differ."""
+        library = Tokenizer.from_str(self.byte_level)
+        library.encode_special_tokens = True
+        return library
 
-    def words_b(self, text: str) -> list[str]:
-        return [text] if self.crossing else self.split_b.findall(text)
+    def ids_a(self, text: str) -> list[int]:
+        if UNSETTLED.search(text):
+            return self.library.encode(text, add_special_tokens=False).ids
+        return self.a.encode_ordinary(text)
 
     def __call__(self, texts: list[str]) -> list[Aligned]:
-        spaced = [f" {text}" for text in texts if text]
-        by_a, by_b = [self.words_a(text) for text in spaced], [self.words_b(text) for text in spaced]
-        self.ids_a.learn_from(by_a)
-        self.ids_b.learn_from(by_b)
-        found = iter([self.align(self.ids_a(a), self.ids_b(b)) for a, b in zip(by_a, by_b)])
-        return [next(found) if text else Aligned() for text in texts]
-
-    def align(self, a: np.ndarray | None, b: np.ndarray | None) -> Aligned:
-        if a is None or b is None:
+        by_b = self.b.encode(texts, num_threads=1)
+        return [self.align(f" {text}", b) if text else Aligned() for text, b in zip(texts, by_b)]
+
+    def align(self, text: str, ids_b: list[int]) -> Aligned:
+        ids_a, whole = self.ids_a(text), text.encode()
+        if any(b"".join(map(known.__getitem__, ids)) != whole for known, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
             return Aligned()
+        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         at_a, at_b = common_ends(np.cumsum(self.size_a[a]).tolist(), np.cumsum(self.size_b[b]).tolist())
         return Aligned(len(a), len(b), len(at_a), self.digest(a, b, at_a, at_b), a[at_a] << 32 | b[at_b])
 
@@ -233,13 +193,12 @@ def alignment_strength(docs: DataFrame, byte_level: str, pieces: str) -> DataFra
     pairs = pair_counts(aligned).toPandas().sort_values("pair")
     known = docs.sparkSession.sparkContext.broadcast(tuple(pairs[name].to_numpy() for name in ("pair", "n", "best")))
 
-    def weighed(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def weighed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair, n, best = known.value
-        for links in columns:
-            at = [np.searchsorted(pair, own) for own in links]
-            yield pd.DataFrame({"n_best": [int(best[x].sum()) for x in at], "count_sum": [int(n[x].sum()) for x in at]})
-
-    weights = F.pandas_udf(weighed, "n_best long, count_sum long")
-    return aligned.withColumn("n_links", F.size("links").cast("long")).withColumn("weight", weights("links")).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "weight.*", "groups_sha256"
-    )
+        for frame in frames:
+            found = (np.searchsorted(pair, links) for links in frame.pop("links"))
+            weights = [(len(at), best[at].sum(), n[at].sum()) for at in found]
+            yield frame.join(pd.DataFrame(weights, frame.index, ["n_links", "n_best", "count_sum"]))
+
+    figures = aligned.mapInPandas(weighed, aligned.drop("links").schema.add("n_links", "long").add("n_best", "long").add("count_sum", "long"))
+    return figures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
