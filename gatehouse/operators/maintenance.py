@@ -69,8 +69,8 @@ def replace_date_range(
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def append_with_lineage(rows: DataFrame, batch_id: str, ingested_at: datetime) -> DataFrame:
-    """Stamp the load's time and batch id on rows about to be appended."""
+def append_with_lineage(rows: DataFrame, batch_id: str | Column, ingested_at: datetime | Column) -> DataFrame:
+    """Stamp the load's time and batch id, given as values or as columns, on rows about to be appended."""
     return rows.withColumns(
         {"ingested_at": F.lit(ingested_at).cast("timestamp"), "ingestion_batch_id": F.lit(batch_id)}
     )

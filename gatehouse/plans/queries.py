@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import warnings
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,16 @@ from gatehouse.config import DEFAULT_RULES
 from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
-from gatehouse.plans import daily, exports
+from gatehouse.plans import daily, exports, loads, nightly
 from gatehouse.session import new_run_dir
-from gatehouse.sources import budgets, events, web_reports
+from gatehouse.sources import api_pages, budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
 from gatehouse.sources.tables import Landing, table_path
 from gatehouse.streaming import documents, webhooks
 from gatehouse.streaming import jobs as stream_jobs
 
 AS_OF = date(2026, 11, 16)
+NOW = datetime(2026, 11, 16, 12, tzinfo=timezone.utc)
 RANGE_START = date(2026, 10, 1)
 RANGE_END = date(2026, 10, 31)
 
@@ -563,3 +564,26 @@ def backfill_history_load(spark: SparkSession, data_dir: str, end: date = AS_OF,
 def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket fact as read back from its NDJSON and CSV exports, after a check that nothing changed."""
     return exports.export_and_verify(ticket_fact_build(spark, data_dir), new_run_dir(spark, "exports"))
+
+
+# ---- loads and published tables ----------------------------------------------
+
+
+def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version of every record in the vendor's landed pages (``plans.loads.merge_api_pages`` merges them)."""
+    return api_pages.read_api_pages(Landing(spark, data_dir).api_pages)
+
+
+def web_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all web and search reports into new tables; rows per table and day, with their last load."""
+    return loads.loaded_days(loads.load_web_reports(spark, data_dir, new_run_dir(spark, "web-tables")))
+
+
+def partner_seed_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The partner dimension as written from the newest seed."""
+    return loads.load_partner_seed(spark, data_dir, new_run_dir(spark, "partners"), now)["partners"]
+
+
+def nightly_analytics_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Writes and checks the fact and its three summaries; rows, tickets and net revenue of each."""
+    return nightly.figures(nightly.refresh(spark, data_dir, new_run_dir(spark, "analytics"), as_of))

@@ -71,4 +71,7 @@ SCHEMAS: dict[str, str] = {
         "is_active BOOLEAN"
     ),
     "budget_sheet": "sheet STRING, line_no BIGINT, cells ARRAY<STRING>",
+    "api_pages": "page_id BIGINT, endpoint STRING, request_id STRING, skip BIGINT, fetched_at TIMESTAMP, body STRING",
+    "partner_seed": "seed_id STRING, uploaded_at TIMESTAMP, content STRING",
+    "web_loads": "load_id STRING, start_date DATE, end_date DATE, fetched_at TIMESTAMP",
 }

@@ -19,8 +19,10 @@ RAW_TABLES = (
     "web_reports",
     "legacy_audit",
     "monitor_entries",
+    "api_pages",
+    "web_loads",
 )
-DIMENSION_TABLES = ("partners", "ticket_types", "event_docs", "venue_events", "budget_sheet", "email_recipients")
+DIMENSION_TABLES = ("partners", "ticket_types", "event_docs", "venue_events", "budget_sheet", "email_recipients", "partner_seed")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,9 +1,7 @@
-"""Landed vendor API responses: pages of documents, mapped to raw table rows.
+"""Documents of the ticketing vendor, mapped to raw table rows.
 
-The ticketing API answers in pages holding ``rows`` (or ``docs``) and a
-``total``.  Landed pages are read with fixed schemas and flattened into one
-document per row; the mappers then give the raw table columns under one of
-three null profiles:
+``gatehouse.sources.api_pages`` reads the pages into one document per row; the
+mappers here then give the raw table columns under one of three null profiles:
 
 * ``catchup``: values pass through as received;
 * ``backfill``: missing required text becomes ``''``, numbers 0, flags false
@@ -16,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TICKET_DOC = (
@@ -47,17 +45,6 @@ SCAN_DOC = (
 PROFILES = ("catchup", "backfill", "webhook")
 
 
-def read_api_pages(spark: SparkSession, path: str, document_schema: str) -> DataFrame:
-    """One row per document of the landed response pages (``rows``, else ``docs``)."""
-    page = f"rows ARRAY<STRUCT<{_struct_fields(document_schema)}>>, docs ARRAY<STRUCT<{_struct_fields(document_schema)}>>, total BIGINT"
-    pages = spark.read.schema(page).json(path)
-    return pages.select(F.explode(F.coalesce(F.col("rows"), F.col("docs"))).alias("d")).select("d.*")
-
-
-def _struct_fields(ddl: str) -> str:
-    return ", ".join(f"`{p.strip().split(' ', 1)[0]}`: {p.strip().split(' ', 1)[1]}" for p in ddl.split(","))
-
-
 def _text(c: str, profile: str, key: bool = False) -> Column:
     v = F.col(c)
     if profile == "catchup" or (key and profile == "backfill"):
@@ -207,20 +194,3 @@ def normalize_scans(docs: DataFrame, batch_id: str, ingested_at: datetime, profi
         F.lit(batch_id).alias("ingestion_batch_id"),
     )
 
-
-PARTNER_SEED = (
-    "sales_channel_id STRING, partner_name STRING, partner_type STRING, connection_type STRING, "
-    "commission_rate DOUBLE, net_multiplier_adult DOUBLE, net_multiplier_other DOUBLE"
-)
-
-
-def load_partner_seed(spark: SparkSession, path: str, loaded_at: datetime) -> DataFrame:
-    """The partner dimension from its JSON seed (an array): every row active and timestamped."""
-    seed = spark.read.schema(PARTNER_SEED).option("multiLine", True).json(path)
-    return seed.withColumns(
-        {
-            "commission_rate": F.coalesce(F.col("commission_rate"), F.lit(0.0)),
-            "is_active": F.lit(True),
-            "created_at": F.lit(loaded_at).cast("timestamp"),
-        }
-    )

@@ -8,6 +8,8 @@ parse.  Dimension 0 is the date (``yyyyMMdd``; ``yyyy-MM-dd`` for search).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,25 @@ def replace_date_range(web_reports: DataFrame) -> DataFrame:
     return kept.unionByName(dated.filter(F.col("report_date").isNull()))
 
 
+def replayed_loads(web_reports: DataFrame, web_loads: DataFrame) -> DataFrame:
+    """Rows that are left when all loads run in order, each clearing its date range before it appends its rows.
+
+    Loads run in order of ``fetched_at``, then ``load_id``.  A row is cleared by any
+    later load whose range covers its date, even by one that returned nothing, so
+    only the last load that covers a date matters.  A load that isn't listed
+    clears nothing.  Adds ``report_date`` and ``loaded_at``; rows without a valid
+    date are left out.
+    """
+    days = web_loads.where("start_date <= end_date").select(
+        F.explode(F.sequence("start_date", "end_date")).alias("report_date"), F.struct("fetched_at", "load_id").alias("load")
+    )
+    last = days.groupBy("report_date").agg(F.max("load").alias("last"))
+    ran = web_loads.select("load_id", F.col("fetched_at").alias("ran_at"))
+    rows = web_reports.withColumn("report_date", report_date()).where(F.col("report_date").isNotNull()).join(ran, "load_id", "left")
+    rows = rows.withColumn("loaded_at", F.coalesce("ran_at", "fetched_at")).drop("ran_at").join(last, "report_date", "left")
+    return rows.where(F.col("last").isNull() | (F.struct(F.col("loaded_at").alias("fetched_at"), "load_id") >= F.col("last"))).drop("last")
+
+
 def _dims(names, default: str = NOT_SET, start: int = 1) -> list[Column]:
     v = F.col("dimension_values")
     return [F.coalesce(F.get(v, i + start), F.lit(default)).alias(n) for i, n in enumerate(names)]
@@ -90,63 +111,64 @@ def _metrics(spec) -> list[Column]:
     return [F.coalesce(F.get(v, i).try_cast(t), zero[t]).alias(n) for i, (n, t) in enumerate(spec)]
 
 
-def _decode(kept: DataFrame, report: str, dims, metrics, default: str = NOT_SET) -> DataFrame:
+def _decode(kept: DataFrame, report: str, dims, metrics, lineage: Sequence[str], default: str = NOT_SET) -> DataFrame:
     return kept.filter((F.col("report") == report) & F.col("report_date").isNotNull()).select(
-        "report_date", *_dims(dims, default), *_metrics(metrics)
+        "report_date", *_dims(dims, default), *_metrics(metrics), *lineage
     )
 
 
-def decode_web_sessions(kept: DataFrame) -> DataFrame:
-    return _decode(kept, "sessions", SESSIONS_DIMS, SESSIONS_METRICS)
+def decode_web_sessions(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    return _decode(kept, "sessions", SESSIONS_DIMS, SESSIONS_METRICS, lineage)
 
 
-def decode_web_purchases(kept: DataFrame) -> DataFrame:
+def decode_web_purchases(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     """Purchase rows with a usable transaction id; repeated purchases stay."""
-    rows = _decode(kept, "purchases", PURCHASES_DIMS, PURCHASES_METRICS)
+    rows = _decode(kept, "purchases", PURCHASES_DIMS, PURCHASES_METRICS, lineage)
     return rows.filter(~F.col("transaction_id").isin("", NOT_SET))
 
 
-def decode_web_pages(kept: DataFrame) -> DataFrame:
-    return _decode(kept, "pages", PAGES_DIMS, PAGES_METRICS)
+def decode_web_pages(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    return _decode(kept, "pages", PAGES_DIMS, PAGES_METRICS, lineage)
 
 
-def decode_web_technology(kept: DataFrame) -> DataFrame:
-    return _decode(kept, "technology", TECHNOLOGY_DIMS, TECHNOLOGY_METRICS)
+def decode_web_technology(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    return _decode(kept, "technology", TECHNOLOGY_DIMS, TECHNOLOGY_METRICS, lineage)
 
 
-def decode_web_acquisition(kept: DataFrame) -> DataFrame:
-    return _decode(kept, "acquisition", ACQUISITION_DIMS, ACQUISITION_METRICS)
+def decode_web_acquisition(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    return _decode(kept, "acquisition", ACQUISITION_DIMS, ACQUISITION_METRICS, lineage)
 
 
-def decode_search_analytics(kept: DataFrame) -> DataFrame:
+def decode_search_analytics(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
     """Search rows: missing keys are empty strings, missing metrics 0."""
-    return _decode(kept, "search", SEARCH_KEYS, SEARCH_METRICS, default="")
+    return _decode(kept, "search", SEARCH_KEYS, SEARCH_METRICS, lineage, default="")
 
 
-def decode_web_overview(kept: DataFrame) -> DataFrame:
-    """One row per day: the main overview report left-joined to the extra one.
+def decode_web_overview(kept: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """One row per day (and load, if ``lineage`` names one): the main overview report left-joined to the extra one.
 
     Returning users are max(0, total - new), from the extra report when it has
     the day, else from the main one.  Missing extras are 0.
     """
     from gatehouse.operators.dedupe import keep_earliest
 
+    key = ["report_date", *lineage]
     main = keep_earliest(
         kept.filter((F.col("report") == "overview_main") & F.col("report_date").isNotNull()),
-        "report_date",
+        key,
         [F.col("row_index")],
-    ).select("report_date", *_metrics(OVERVIEW_MAIN_METRICS))
+    ).select(*key, *_metrics(OVERVIEW_MAIN_METRICS))
     extra_cols = _metrics(OVERVIEW_EXTRA_METRICS)
     extra = keep_earliest(
         kept.filter((F.col("report") == "overview_extra") & F.col("report_date").isNotNull()),
-        "report_date",
+        key,
         [F.col("row_index")],
     ).select(
-        "report_date",
+        *key,
         *[c.alias(f"x_{n}") for c, (n, _) in zip(extra_cols, OVERVIEW_EXTRA_METRICS)],
         F.lit(True).alias("x_present"),
     )
-    j = main.join(extra, "report_date", "left")
+    j = main.join(extra, key, "left")
     has_x = F.col("x_present").isNotNull()
     returning = F.when(
         has_x, F.greatest(F.lit(0).cast("bigint"), F.col("x_total_users") - F.col("x_new_users"))
@@ -159,4 +181,17 @@ def decode_web_overview(kept: DataFrame) -> DataFrame:
         F.coalesce("x_conversions", F.lit(0).cast("bigint")).alias("conversions"),
         F.coalesce("x_user_engagement_duration", F.lit(0.0)).alias("user_engagement_duration"),
         F.coalesce("x_event_count", F.lit(0).cast("bigint")).alias("event_count"),
+        *lineage,
     )
+
+
+#: The tables that web and search reports are kept in, with the decoder of each.
+TABLES = {
+    "sessions": decode_web_sessions,
+    "purchases": decode_web_purchases,
+    "overview": decode_web_overview,
+    "pages": decode_web_pages,
+    "technology": decode_web_technology,
+    "acquisition": decode_web_acquisition,
+    "search": decode_search_analytics,
+}
