@@ -18,7 +18,7 @@ from gatehouse.config import DEFAULT_RULES
 from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
-from gatehouse.plans import daily, exports, loads, nightly
+from gatehouse.plans import catalog, daily, exports, loads, nightly
 from gatehouse.session import new_run_dir
 from gatehouse.sources import api_pages, budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
@@ -587,3 +587,8 @@ def partner_seed_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -
 def nightly_analytics_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Writes and checks the fact and its three summaries; rows, tickets and net revenue of each."""
     return nightly.figures(nightly.refresh(spark, data_dir, new_run_dir(spark, "analytics"), as_of))
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Publishes the analytics tables by name and lists every column with its type and description."""
+    return catalog.publish_catalog(spark, data_dir, new_run_dir(spark, "published"), as_of)

@@ -79,6 +79,6 @@ def short_requests(pages: DataFrame) -> DataFrame:
     parsed = parsed_pages(pages)
     totals = parsed.groupBy("endpoint", "request_id").agg(F.max("total").alias("total"))
     records = parsed.select("endpoint", "request_id", F.explode("records").alias("record"))
-    held = records.withColumn("record_id", text_at("record", "$._id")).groupBy("endpoint", "request_id").agg(F.count_distinct("record_id").alias("held"))
+    held = records.withColumn("record_id", text_at("record", "$._id")).where(F.col("record_id") != "").groupBy("endpoint", "request_id").agg(F.count_distinct("record_id").alias("held"))
     both = totals.join(held, ["endpoint", "request_id"], "left").na.fill(0, ["held"])
     return both.where(F.col("total").isNull() | (F.col("held") < F.col("total"))).select("endpoint", "request_id", "held", "total")

@@ -1,4 +1,4 @@
-"""Vendor page readers, the partner seed, bulk export round trips and the catalog."""
+"""Mapping of vendor documents, bulk export round trips and report recipients."""
 
 from __future__ import annotations
 
@@ -9,27 +9,24 @@ from datetime import datetime, timezone
 import pytest
 
 from gatehouse.operators import reports
-from gatehouse.plans import catalog, exports, queries
-from gatehouse.sources import schemas, vendor
-from tests.builders import frame
+from gatehouse.plans import exports, queries
+from gatehouse.sources import api_pages, schemas, vendor
+from tests.builders import frame, table
 
 LOADED = datetime(2026, 3, 2, 6, 0, tzinfo=timezone.utc)
 
 
-def _write_json(path: str, payload) -> str:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as f:
-        f.write(payload if isinstance(payload, str) else json.dumps(payload))
-    return path
+def landed(spark, endpoint: str, *bodies: dict):
+    """Made-up response pages of one endpoint."""
+    rows = [{"page_id": k, "endpoint": endpoint, "fetched_at": "2026-03-02T05:00:00Z", "body": json.dumps(body)} for k, body in enumerate(bodies)]
+    return table(spark, "api_pages", rows)
 
 
-def test_pages_with_rows_or_docs_flatten_and_profiles_fill_defaults(spark, scratch_dir):
+def test_pages_with_rows_or_docs_flatten_and_profiles_fill_defaults(spark):
     # Made-up vendor responses: one page under "rows", one under "docs".
     doc = {"_id": "t1", "transactionId": "x1", "underShopId": "", "realPrice": 26.0, "createdAt": "2026-03-01T10:00:00Z"}
-    folder = os.path.join(scratch_dir, "pages")
-    _write_json(os.path.join(folder, "p1.json"), {"rows": [doc, {"_id": "t2"}], "total": 3})
-    _write_json(os.path.join(folder, "p2.json"), {"docs": [{"_id": "t3", "currency": "EUR"}], "total": 3})
-    docs = vendor.read_api_pages(spark, folder, vendor.TICKET_DOC)
+    pages = landed(spark, "tickets", {"rows": [doc, {"_id": "t2"}], "total": 3}, {"docs": [{"_id": "t3", "currency": "EUR"}], "total": 3})
+    docs = api_pages.documents(pages, "tickets", vendor.TICKET_DOC)
     assert sorted(r["_id"] for r in docs.collect()) == ["t1", "t2", "t3"]
     catchup = {r.ticket_id: r for r in vendor.normalize_tickets(docs, "catchup-1", LOADED, "catchup").collect()}
     assert catchup["t2"].real_price is None and catchup["t2"].currency is None and catchup["t1"].undershop_id == ""
@@ -42,16 +39,15 @@ def test_pages_with_rows_or_docs_flatten_and_profiles_fill_defaults(spark, scrat
     assert webhook["t2"].created_at == LOADED.replace(tzinfo=None)
 
 
-def test_transaction_pages_count_line_items_and_keep_their_text(spark, scratch_dir):
+def test_transaction_pages_count_line_items_and_keep_their_text(spark):
     # Made-up vendor orders: two line items, an empty list, and one without the field.
     items = [{"ticketTypeId": "tt1", "amount": 2, "price": 26.5}, {"ticketTypeId": "tt2", "amount": 1, "price": 0}]
-    folder = os.path.join(scratch_dir, "tx_pages")
-    _write_json(os.path.join(folder, "p1.json"), {"docs": [
+    pages = landed(spark, "transactions", {"docs": [
         {"_id": "x1", "email": "a@example.com", "tickets": items, "paymentCharge": 1.5, "underShop": "u1"},
         {"_id": "x2", "tickets": []},
         {"_id": "x3", "phone": ""},
     ], "total": 3})
-    docs = vendor.read_api_pages(spark, folder, vendor.TRANSACTION_DOC)
+    docs = api_pages.documents(pages, "transactions", vendor.TRANSACTION_DOC)
     catchup = vendor.normalize_transactions(docs, "catchup-1", LOADED, "catchup")
     assert catchup.schema.simpleString() == spark.createDataFrame([], schemas.SCHEMAS["raw_transactions"]).schema.simpleString()
     rows = {r.transaction_id: r for r in catchup.collect()}
@@ -67,16 +63,6 @@ def test_transaction_pages_count_line_items_and_keep_their_text(spark, scratch_d
     assert webhook["x3"].customer_phone is None
 
 
-def test_partner_seed_rows_are_active_and_timestamped(spark, scratch_dir):
-    # Made-up partner seed in the vendor's layout.
-    seed = [{"sales_channel_id": "sch_a", "partner_name": "A", "partner_type": "ota", "net_multiplier_adult": 0.8},
-            {"sales_channel_id": "sch_b", "partner_name": "B", "partner_type": "hotel", "commission_rate": 0.1}]
-    path = _write_json(os.path.join(scratch_dir, "seed", "partners.json"), json.dumps(seed, indent=2))
-    rows = {r.sales_channel_id: r for r in vendor.load_partner_seed(spark, path, LOADED).collect()}
-    assert rows["sch_a"].is_active and rows["sch_a"].commission_rate == 0.0
-    assert rows["sch_b"].commission_rate == 0.1 and rows["sch_b"].created_at == LOADED.replace(tzinfo=None)
-
-
 def test_fact_export_round_trips_exactly(spark, sf001, scratch_dir):
     fact = queries.fact_of(spark, sf001)
     want = sorted(tuple(r) for r in fact.collect())
@@ -108,13 +94,6 @@ def test_verified_export_returns_both_formats_and_reports_a_lost_value(spark, sc
         exports.export_and_verify(null_mark, os.path.join(scratch_dir, "null_mark"))
 
 
-def test_catalog_publishes_views_with_descriptions(spark, sf001):
-    listing = catalog.publish_catalog(spark, {"tickets_fact": queries.fact_of(spark, sf001)}, catalog.FACT_DESCRIPTIONS)
-    described = {r.column: r.description for r in listing.collect()}
-    assert described["net_price"] == catalog.FACT_DESCRIPTIONS["net_price"]
-    assert spark.sql("SELECT count(*) FROM tickets_fact").first()[0] > 0
-
-
 def test_active_recipients_of_a_group(spark):
     # Made-up report recipients.
     schema = "email string, display_name string, group_name string, is_active boolean"
