@@ -18,7 +18,7 @@ from gatehouse.config import DEFAULT_RULES
 from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
-from gatehouse.plans import catalog, daily, exports, loads, nightly
+from gatehouse.plans import catalog, daily, erasure, exports, loads, nightly
 from gatehouse.session import new_run_dir
 from gatehouse.sources import api_pages, budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
@@ -592,3 +592,10 @@ def nightly_analytics_refresh(spark: SparkSession, data_dir: str, as_of: date =
 def publish_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publishes the analytics tables by name and lists every column with its type and description."""
     return catalog.publish_catalog(spark, data_dir, new_run_dir(spark, "published"), as_of)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, customer_email: str | None = None) -> DataFrame:
+    """Writes the raw tables without one customer's records (by default those of the first order); what went from each."""
+    email = erasure.first_customer(Landing(spark, data_dir)) if customer_email is None else customer_email
+    release = erasure.erase_customer(spark, data_dir, new_run_dir(spark, "erasure"), email)
+    return erasure.erasure_report(spark, data_dir, release)
