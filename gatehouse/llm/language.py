@@ -10,11 +10,11 @@ products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ BUCKETS = (1 << 9, 1 << 12, 1 << 13)
 WIDTH = sum(BUCKETS)
 EDGES = np.append(0, np.cumsum(BUCKETS))
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 #: Training texts at most, shared evenly among the languages, and landmarks among them.
 SAMPLE_ROWS = 3_000

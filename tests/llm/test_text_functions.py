@@ -143,7 +143,7 @@ def test_languages_are_told_apart(spark):
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ver", "ung", "ein"]}
     text = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(30))
     rows = [(k, text(lang := "ab"[k % 2] * 2), lang, "x") for k in range(120)]
-    odd = [(200, None, "aa", "x"), (201, "12 !?", "bb", "x"), (202, "", None, "x"), (203, text("aa") * 300, None, "x")]
+    odd = [(200, None, "aa", "x"), (201, "12 !? ½ ² ①", "bb", "x"), (202, "", None, "x"), (203, text("aa") * 300, None, "x")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, score string")
     model = language.fit(docs.where("doc_id < 60 or doc_id = 201"), sample_rows=40, landmarks=12)
     found = {row.doc_id: row for row in language.predict_language(docs, model).collect()}
