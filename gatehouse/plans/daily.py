@@ -9,9 +9,12 @@ stopped half-way is simply run again and writes the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import DEFAULT_RULES, VenueRules
@@ -100,6 +103,33 @@ def touched_tickets(land: Landing, since: datetime) -> DataFrame:
     return by_ticket.unionByName(by_order).unionByName(by_scan).distinct()
 
 
+def tickets_of_days(land: Landing, days: Sequence[date], rules: VenueRules = DEFAULT_RULES) -> DataFrame:
+    """Ids of all tickets that may have been bought or first let in on one of these venue days.
+
+    The days become UTC bounds, which Parquet uses to skip files.  A ticket counts
+    if any of its versions lies within them, so its newest version may lie elsewhere.
+    """
+
+    def within(column: str) -> Column:
+        bounds = [(F.to_utc_timestamp(F.lit(str(d)), rules.zone) for d in (day, day + timedelta(days=1))) for day in days]
+        return reduce(or_, ((F.col(column) >= start) & (F.col(column) < end) for start, end in bounds))
+
+    bought = land.raw_tickets.where(within("created_at")).select("ticket_id")
+    return bought.unionByName(land.raw_scans.where(within("scan_time")).select("ticket_id")).distinct()
+
+
+def fact_of_tickets(land: Landing, ids: DataFrame, rules: VenueRules = DEFAULT_RULES) -> DataFrame:
+    """Fact rows of some tickets, equal to theirs in the whole fact; only their rows, orders and scans are shuffled."""
+    raw_tickets = land.raw_tickets.join(ids, "ticket_id", "left_semi")
+    orders = raw_tickets.select("transaction_id").distinct()
+    return tickets.enrich_tickets(
+        raw_tickets,
+        land.raw_transactions.join(orders, "transaction_id", "left_semi"),
+        land.raw_scans.join(ids, "ticket_id", "left_semi"),
+        land.ticket_types, land.partners, land.venue_events, land.event_docs, rules,
+    )
+
+
 def build_ticket_fact_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -118,15 +148,7 @@ def build_ticket_fact_incremental(
     _distinct_paths(current, output)
     land = Landing(spark, data_dir)
     check_dimension_keys(land)
-    touched = touched_tickets(land, since)
-    raw_tickets = land.raw_tickets.join(touched, "ticket_id", "left_semi")
-    orders = raw_tickets.select("transaction_id").distinct()
-    fresh = tickets.enrich_tickets(
-        raw_tickets,
-        land.raw_transactions.join(orders, "transaction_id", "left_semi"),
-        land.raw_scans.join(touched, "ticket_id", "left_semi"),
-        land.ticket_types, land.partners, land.venue_events, land.event_docs, rules,
-    )
+    fresh = fact_of_tickets(land, touched_tickets(land, since), rules)
     merged = maintenance.upsert_by_key(spark.read.parquet(current).select(*fresh.columns), fresh, "ticket_id")
     write_fact(merged, output)
 

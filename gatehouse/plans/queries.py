@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import warnings
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from gatehouse.operators import (
     audits, channels, dedupe, legacy, maintenance, marketing, monitoring, reports, revenue, tickets,
 )
 from gatehouse.plans import catalog, daily, erasure, exports, loads, nightly
-from gatehouse.session import new_run_dir
+from gatehouse.session import computed_once, new_run_dir
 from gatehouse.sources import api_pages, budgets, events, web_reports
 from gatehouse.sources import legacy as legacy_source
 from gatehouse.sources.tables import Landing, table_path
@@ -156,32 +156,43 @@ def refund_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- morning report -----------------------------------------------------
 
+def _report_days(as_of: date) -> tuple[date, date]:
+    """Yesterday, and the same weekday of the week before."""
+    return as_of - timedelta(days=1), as_of - timedelta(days=8)
+
+
+def _fact_of_days(spark: SparkSession, data_dir: str, *days: date) -> DataFrame:
+    """The fact as far as these days need it."""
+    land = Landing(spark, data_dir)
+    return daily.fact_of_tickets(land, daily.tickets_of_days(land, days))
+
+
 def checkins_on_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF, offset: int = -1) -> DataFrame:
-    return reports.checkins_on_day(fact_of(spark, data_dir), as_of, offset)
+    return reports.checkins_on_day(_fact_of_days(spark, data_dir, as_of + timedelta(days=offset)), as_of, offset)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.daily_kpis(fact_of(spark, data_dir), as_of)
+    return reports.daily_kpis(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 def event_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.event_breakdown(fact_of(spark, data_dir), as_of)
+    return reports.event_breakdown(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.channel_breakdown(fact_of(spark, data_dir), as_of)
+    return reports.channel_breakdown(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 def additional_categories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.additional_categories(fact_of(spark, data_dir), as_of)
+    return reports.additional_categories(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.daily_digest(fact_of(spark, data_dir), as_of)
+    return reports.daily_digest(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 def chat_daily_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.chat_daily_summary(fact_of(spark, data_dir), as_of)
+    return reports.chat_daily_summary(_fact_of_days(spark, data_dir, *_report_days(as_of)), as_of)
 
 
 # ---- web and campaigns --------------------------------------------------
@@ -268,8 +279,10 @@ def web_session_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_web_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web traffic beside ticket revenue; the rows of the newest loads are found once for all five reports."""
     land = Landing(spark, data_dir)
-    kept = _kept(land)
+    reports_read = ("overview_main", "overview_extra", "sessions", "technology", "purchases")
+    kept = computed_once(_kept(land).where(F.col("report").isin(*reports_read)))
     return marketing.daily_web_summary(
         web_reports.decode_web_overview(kept), _splits(kept), web_reports.decode_web_purchases(kept), _fact(land)
     )

@@ -47,7 +47,7 @@ def _walk(node, path: str, token: str, prefix: str, out: list) -> None:
         for k, v in node.items():
             p = f"{path}.{k}" if path else k
             if token in k.lower() or (isinstance(v, str) and v.startswith(prefix)):
-                out.append([p, v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))])
+                out.append([p, v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"), ensure_ascii=False)])
             _walk(v, p, token, prefix, out)
     elif isinstance(node, list):
         for i, v in enumerate(node):

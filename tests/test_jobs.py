@@ -13,7 +13,7 @@ from gatehouse.sources.tables import Landing
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select(sorted(df.columns)).collect())
+    return sorted((tuple(r) for r in df.select(sorted(df.columns)).collect()), key=repr)
 
 
 def test_fact_build_rerun_and_legacy_append_are_idempotent(spark, sf001, scratch_dir):
@@ -157,3 +157,21 @@ def test_tickets_without_an_order_keep_null_order_fields(spark, odd):
     assert expected > 0
     assert orderless.count() == expected
     assert orderless.filter(F.col("payment_status").isNotNull()).count() == 0
+
+
+def test_the_fact_of_some_days_equals_the_whole_fact_there(spark, odd, scratch_dir):
+    from tests.test_releases import data_folder
+
+    # Made-up versions of one ticket: the newest one moves its purchase out of the range, a late scan brings it back in.
+    versions = [{"ticket_id": "m", "created_at": f"2026-11-{day}T12:00:00Z", "ingested_at": f"2026-11-{day}T13:00:00Z"} for day in (15, 20)]
+    scan = {"scan_id": "s", "ticket_id": "n", "scan_time": "2026-11-16T04:30:00Z", "scan_type": "checkin", "scan_result": "approved", "ingested_at": "2026-11-17T00:00:00Z"}
+    empty = {name: [] for name in ("raw_transactions", "ticket_types", "partners", "venue_events", "event_docs")}
+    small = data_folder(spark, f"{scratch_dir}/data", raw_tickets=[*versions, {"ticket_id": "n", "created_at": "2026-01-01T00:00:00Z"}, {"ticket_id": "o"}], raw_scans=[scan], **empty)
+    ids = daily.tickets_of_days(Landing(spark, small), [date(2026, 11, 15)])
+    assert _rows(ids) == [("m",), ("n",)]
+    days = [date(2026, 11, 15), date(2026, 11, 8)]
+    for folder in (small, odd):
+        land = Landing(spark, folder)
+        some = daily.fact_of_tickets(land, daily.tickets_of_days(land, days))
+        on_days = lambda fact: _rows(fact.where(fact.purchase_date.isin(days) | fact.checkin_date.isin(days)))
+        assert on_days(some) == on_days(queries.fact_of(spark, folder)) != []
