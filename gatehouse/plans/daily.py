@@ -94,12 +94,16 @@ def build_ticket_fact(
 
 
 def touched_tickets(land: Landing, since: datetime) -> DataFrame:
-    """Ticket ids whose fact row may have changed: new ticket rows, order rows or scans since ``since``."""
+    """Ticket ids whose fact row may have changed: new ticket rows, order rows or scans since ``since``.
+
+    A scan that landed again may have moved to another ticket, so all tickets that its versions name are touched.
+    """
     recent = F.col("ingested_at") >= F.lit(since)
     by_ticket = land.raw_tickets.filter(recent).select("ticket_id")
     orders = land.raw_transactions.filter(recent).select("transaction_id").distinct()
     by_order = land.raw_tickets.join(orders, "transaction_id", "left_semi").select("ticket_id")
-    by_scan = land.raw_scans.filter(recent).select("ticket_id")
+    scans = land.raw_scans.filter(recent).select("scan_id").distinct()
+    by_scan = land.raw_scans.join(scans, "scan_id", "left_semi").select("ticket_id")
     return by_ticket.unionByName(by_order).unionByName(by_scan).distinct()
 
 
@@ -119,13 +123,17 @@ def tickets_of_days(land: Landing, days: Sequence[date], rules: VenueRules = DEF
 
 
 def fact_of_tickets(land: Landing, ids: DataFrame, rules: VenueRules = DEFAULT_RULES) -> DataFrame:
-    """Fact rows of some tickets, equal to theirs in the whole fact; only their rows, orders and scans are shuffled."""
+    """Fact rows of some tickets, equal to theirs in the whole fact; only their rows, orders and scans are shuffled.
+
+    All versions of a scan are read if one names such a ticket, since a newer one may name another.
+    """
     raw_tickets = land.raw_tickets.join(ids, "ticket_id", "left_semi")
     orders = raw_tickets.select("transaction_id").distinct()
+    scans = land.raw_scans.join(ids, "ticket_id", "left_semi").select("scan_id").distinct()
     return tickets.enrich_tickets(
         raw_tickets,
         land.raw_transactions.join(orders, "transaction_id", "left_semi"),
-        land.raw_scans.join(ids, "ticket_id", "left_semi"),
+        land.raw_scans.join(scans, "scan_id", "left_semi"),
         land.ticket_types, land.partners, land.venue_events, land.event_docs, rules,
     )
 
