@@ -8,6 +8,9 @@ two documents is counted in each fragment apart, and summed per pair.
 Copies and large families of near copies don't lead to all their pairs.  Equal
 sets of n-grams are one set; every set is first compared with the most central one
 near it, and after that only sets of different components are compared.
+
+N-grams are as large as the texts, so they are moved only for pairs whose parity
+bitmaps, some thirty times smaller, leave it open whether they are similar enough.
 """
 
 from __future__ import annotations
@@ -67,8 +70,22 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64)))
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One to two bits for each n-gram; every n-gram flips one of them, so two sets differ in at least as many n-grams as bits."""
+    count = max(64, 1 << int(shingles.size).bit_length())
+    odd = np.bincount((shingles & np.uint64(count - 1)).astype(np.int64), minlength=count) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two sets has, from their bitmaps."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, short.size), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
 def described(docs: DataFrame, words: int) -> DataFrame:
-    """Size and digest of every document's set, and counts of n-grams by hash, in one pass over the texts.
+    """Size, digest and bitmap of every document's set, and counts of n-grams by hash, in one pass over the texts.
 
     Rows with ``block`` hold counters of one task: how many sets have an n-gram
     in each bucket.
@@ -81,16 +98,16 @@ def described(docs: DataFrame, words: int) -> DataFrame:
             for text in frame["text"]:
                 shingles = shingler(text)
                 counts[shingles >> np.uint64(64 - COUNTER_BITS)] += 1
-                rows.append((shingles.size, set_id(shingles) if shingles.size else None))
+                rows.append((shingles.size, set_id(shingles), parity_bits(shingles)) if shingles.size else (0, None, None))
             # A column of its own type: beside nulls, plain integers would be rounded to floats.
-            keys = pd.array([key for _, key in rows], dtype="Int64")
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [n for n, _ in rows], "set": keys, "block": None, "counts": None})
+            keys = pd.array([key for _, key, _ in rows], dtype="Int64")
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [r[0] for r in rows], "set": keys, "bits": [r[2] for r in rows], "block": None, "counts": None})
         blocks = counts.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(1))
-        yield pd.DataFrame({"doc_id": None, "n": 0, "set": None, "block": used, "counts": [blocks[k].tobytes() for k in used]})
+        yield pd.DataFrame({"doc_id": None, "n": 0, "set": None, "bits": None, "block": used, "counts": [blocks[k].tobytes() for k in used]})
 
     id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInPandas(describe, f"doc_id {id_type}, n long, set long, block long, counts binary")
+    return docs.select("doc_id", "text").mapInPandas(describe, f"doc_id {id_type}, n long, set long, bits binary, block long, counts binary")
 
 
 def commonness(rows: DataFrame) -> np.ndarray:
@@ -147,41 +164,55 @@ def prefixes(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> D
     return docs.select("text").mapInPandas(first_grams, "gram long, set long, n int, at int, indexed boolean")
 
 
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets (``a``, ``b``) that their sizes and bitmaps don't rule out."""
+
+    @F.pandas_udf("long")
+    def difference(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) for x, y in zip(left, right)], dtype="int64")
+
+    known = sets.select("set", "n", "bits")
+    both = pairs.join(known.toDF("a", "na", "left"), "a").join(known.toDF("b", "nb", "right"), "b")
+    total = F.col("na") + F.col("nb")
+    return both.where((100 + percent) * (total - difference("left", "right")) >= 2 * percent * total).select("a", "b")
+
+
 def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of sets (``a``, ``b``) whose similarity reaches the threshold.
 
     Each set's n-grams are cut into fragments of the global hash order; a pair's
-    overlap is counted per fragment and summed.  Each set has its fragments once,
-    however many rows have its ``doc_id``, and only from a text with that set.
+    overlap is counted per fragment and summed.  The fragments of ``b`` go straight
+    to those of ``a``.  Rows that repeat a ``doc_id`` repeat a fragment's count,
+    which is taken once, and only texts with the wanted set are cut.
     """
-    pairs = stored(pairs, "candidates")
-    involved = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set").select("set", "doc_id"), "involved")
+    pairs = stored(possible(pairs, sets, percent), "candidates")
+    names = sets.select("set", "doc_id")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for frame in frames:
             rows = []
-            for key, text in zip(frame["set"], frame["text"]):
+            for a, key, text in zip(frame["a"], frame["set"], frame["text"]):
                 shingles = shingler(text)
                 if not shingles.size or set_id(shingles) != key:
                     continue
                 edges = np.searchsorted(shingles >> np.uint64(61), np.arange(FRAGMENTS + 1))
-                rows += [(key, k, shingles.size, shingles[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-            yield pd.DataFrame(rows, columns=["set", "fragment", "n", "grams"])
+                rows += [(a, k, key, shingles.size, shingles[i:j].tobytes()) for k, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            yield pd.DataFrame(rows, columns=["a", "fragment", "set", "n", "grams"])
 
-    fragments = stored(
-        docs.select("doc_id", "text").join(few(involved), "doc_id").select("set", "text").mapInPandas(cut, "set long, fragment int, n long, grams binary")
-        .dropDuplicates(["set", "fragment"]), "fragments"
-    )
+    def fragments(wanted: DataFrame) -> DataFrame:
+        named = stored(wanted.join(names, "set"), "involved")
+        texts = docs.select("doc_id", "text").join(few(named), "doc_id").select("a", "set", "text")
+        return texts.mapInPandas(cut, "a long, fragment int, set long, n long, grams binary")
 
     @F.pandas_udf("long")
     def shared(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).size for x, y in zip(left, right)], dtype="int64")
 
-    left = fragments.select(F.col("set").alias("a"), "fragment", F.col("n").alias("na"), F.col("grams").alias("left"))
-    right = fragments.select(F.col("set").alias("b"), "fragment", F.col("n").alias("nb"), F.col("grams").alias("right"))
-    overlap = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", shared("left", "right").alias("both"))
-    counted = overlap.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both"))
+    left = fragments(pairs.select("a", F.col("a").alias("set")).distinct()).select("a", "fragment", F.col("n").alias("na"), F.col("grams").alias("left"))
+    right = fragments(pairs.select("a", F.col("b").alias("set"))).select("a", "fragment", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("grams").alias("right"))
+    overlap = left.join(right, ["a", "fragment"]).select("a", "b", "na", "nb", "fragment", shared("left", "right").alias("both"))
+    counted = overlap.distinct().groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both"))
     return counted.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
@@ -195,8 +226,8 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     columns are ignored.  Sets are known by 64-bit digests.
     """
     rows = stored(described(docs, words), "sets")
-    known = rows.where(F.col("block").isNull()).select("doc_id", "n", "set")
-    sets = stored(known.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("doc_id")), "classes")
+    known = rows.where(F.col("block").isNull()).select("doc_id", "n", "set", "bits")
+    sets = stored(known.where(F.col("set").isNotNull()).groupBy("set", "n", "bits").agg(F.min("doc_id").alias("doc_id")), "classes")
 
     per_gram = Window.partitionBy("gram")
     postings = prefixes(docs, words, percent, commonness(rows))
