@@ -4,7 +4,7 @@ A line's tokens are its sequences of five words.  They are ordered by rarity,
 rare ones first, so two similar lines must share one of their first tokens;
 length, position of shared tokens and a bitmap of all tokens rule out most of the
 pairs left, and the similarity of the rest is computed.  A line that has an earlier match is removed.
-A long line with fewer words, as in scripts without spaces, is one token.
+A line with fewer words, or in a script without spaces, is one token.
 
 Equal lines are one before any shuffle, and a line is first compared with a few
 candidates; only if none of them removes it are all others compared.
@@ -23,16 +23,13 @@ BUCKETS = 1 << 16
 BITMAP_PARTS = 4
 #: Lines just before a line that are among its first candidates.
 NEAREST = 3
-#: UTF-8 bytes from which a line with few words is compared too: 16 Chinese characters say as much as a sentence.
-LONG_BYTES = 48
 
 
 def lines_of(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for short lines."""
+    """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for lines without words."""
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "said"))
-    long = F.octet_length("said") >= LONG_BYTES
-    each = lines.select("doc_id", "line", long.alias("long"), F.transform(F.array_remove(F.split("said", BLANKS), ""), lambda w: F.xxhash64(w)).alias("word"))
-    compared = each.where((F.size("word") >= words) | (F.col("long") & (F.size("word") > 0)))
+    each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", BLANKS), ""), lambda w: F.xxhash64(w)).alias("word"))
+    compared = each.where(F.size("word") > 0)
     whole = F.when(F.size("word") < words, F.array(F.xxhash64("word")))
     longer = compared.select("doc_id", "line", F.col("word").alias("token"), F.size("word").alias("n"), whole.alias("whole"))
     length = 1
@@ -173,9 +170,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) ->
     A line matches where the Jaccard similarity of the sets of sequences of
     ``words`` words is ``percent`` or more; words stand between blanks.  Earlier means a smaller ``doc_id``, or a line further up
     in the same document.  Whether the earlier line stays itself doesn't matter.
-    Lines with fewer than ``words`` words match only with the same words, and stay
-    if they are shorter than 48 bytes in UTF-8.  Null and empty
-    texts stay as they are.  Rows that share a ``doc_id`` are one document in
+    Lines with fewer than ``words`` words match only with the same words; lines
+    without words stay.  Null and empty texts stay as they are.  Rows that share a ``doc_id`` are one document in
     several versions and are treated alike.  Lines are known by 64-bit digests.
     """
     found = stored(repeated_lines(docs, percent, words), "repeated").toDF("_doc_id", "_repeated")
