@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -26,6 +28,8 @@ UNSETTLED = re.compile(r"[^\u0000-\u0557\u2010-\u2027\u2030-\u205e\u3041-\u3096\
 
 NEVER = np.iinfo(np.int64).max
 CACHED_PIECES = 400_000
+#: Bytes from which a piece is merged with an index of its pairs by rank, instead of looking at all its symbols in each step.
+LONG_PIECE = 2_000
 
 
 def byte_characters() -> list[str]:
@@ -50,6 +54,7 @@ class PairMerger:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.rank = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank]
+        self.rules = dict(zip(keys.tolist(), range(len(keys))))
 
     def ranks(self, symbols: np.ndarray) -> np.ndarray:
         """Rank of each symbol's pair with its successor; NEVER where no rule merges it."""
@@ -57,8 +62,43 @@ class PairMerger:
         at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
         return np.append(np.where(self.keys[at] == pairs, self.rank[at], NEVER), NEVER)
 
+    def count_long(self, piece: bytes) -> int:
+        """Symbols left of one long piece: each step merges the lowest rank at all its places, and ranks only the pairs beside them."""
+        symbols = self.of_byte[np.frombuffer(piece, np.uint8)].tolist()
+        left = end = len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        places: dict[int, list[int]] = defaultdict(list)
+        for i in range(end - 1):
+            if (rank := self.rules.get((symbols[i] << 32) | symbols[i + 1])) is not None:
+                places[rank].append(i)
+        lowest = list(places)
+        heapify(lowest)
+        while lowest:
+            rank = heappop(lowest)
+            for i in sorted(places.pop(rank)):
+                j = after[i]
+                if j == end or symbols[i] < 0 or self.rules.get((symbols[i] << 32) | symbols[j]) != rank:
+                    continue  # an earlier merge took one of the two
+                symbols[i], symbols[j] = int(self.merged[rank]), -1
+                after[i] = after[j]
+                if after[i] < end:
+                    before[after[i]] = i
+                left -= 1
+                for a, b in ((before[i], i), (i, after[i])):
+                    if a >= 0 and b < end and (new := self.rules.get((symbols[a] << 32) | symbols[b])) is not None:
+                        if new not in places:
+                            heappush(lowest, new)
+                        places[new].append(a)
+        return left
+
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """Number of symbols left of each non-empty piece after all merges."""
+        long = np.array([len(p) >= LONG_PIECE for p in pieces], bool)
+        if long.any():
+            counts = np.zeros(len(pieces), np.int64)
+            counts[long] = [self.count_long(p) for p in pieces if len(p) >= LONG_PIECE]
+            counts[~long] = self.count([p for p in pieces if len(p) < LONG_PIECE])
+            return counts
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         symbols = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), counts)

@@ -44,6 +44,16 @@ def test_token_counts_equal_the_library(docs):
         assert (row.n_tokens, row.n_bytes, row.over_limit) == (expected, len(text.encode()), expected > 100), text[:40]
 
 
+def test_long_words_have_the_library_s_count():
+    path = tokenizer_file("byte_bpe_50k.json")
+    draw = random.Random(4)
+    long = ["".join(draw.choices("ACGT", k=200_000)), "".join(draw.choices("etaoinshr", k=5_000)), "a" * 4_001, "aab" * 1_500, "é" * 1_501, "the" * 900]
+    with open(path, encoding="utf-8") as file:
+        counted = token_counts.TokenCounter(file.read())([*long, "short"])
+    library = Tokenizer.from_file(path)
+    assert counted == [len(library.encode(text, add_special_tokens=False).ids) for text in [*long, "short"]]
+
+
 def test_settled_characters_have_one_class_in_both_libraries():
     """Texts of these characters are split by one library as by the other."""
     settled = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x11000)]) if not token_counts.UNSETTLED.match(c))
