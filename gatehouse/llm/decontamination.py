@@ -8,6 +8,9 @@ count reaches this bound is the passage aligned with the item, inside its band.
 Texts also quote items in part, or lose single lines of them.  Where enough
 q-grams of an item lie close together, those on near diagonals are joined to
 parts, each part is aligned by itself, and half of the item is enough.
+
+Separators and table rules repeat the same few q-grams, and each would meet all its
+repeats in the items.  Both sides therefore count a pattern's repeats once.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ DRIFT = 3
 #: Characters of benchmark items that are sent to the tasks at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
+#: Longest pattern, in characters, whose immediate repeats count once.
+PERIOD = 8
 
 
 def normal_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +46,19 @@ def normal_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(low.encode("utf-32-le", "surrogatepass"), np.uint32)
     blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
     kept = np.flatnonzero(~(blank & np.append(False, blank[:-1])))
-    return np.where(blank, np.uint32(32), codes)[kept], kept
+    return without_repeats(np.where(blank, np.uint32(32), codes)[kept], kept)
+
+
+def without_repeats(codes: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays without the characters that end a q-gram equal to one that began up to ``PERIOD`` characters before.
+
+    A row of dashes shrinks to thirteen characters or fewer, words and numbers stay.
+    """
+    again = np.zeros(codes.size, bool)
+    grams = gram_hashes(codes)
+    for period in range(1, min(PERIOD, grams.size - 1) + 1):
+        again[Q - 1 + period :] |= grams[period:] == grams[:-period]
+    return (codes[~again], origin[~again]) if again.any() else (codes, origin)
 
 
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
@@ -97,17 +114,20 @@ class Searcher:
 
     def __init__(self, items: list[tuple], edit_share: float):
         self.edit_share = edit_share
-        self.ids = [key for key, _ in items]
-        self.codes = [normal_codes(text)[0] for _, text in items]
+        coded = [(key, normal_codes(text)[0]) for key, text in items]
+        coded = [(key, codes) for key, codes in coded if codes.size >= Q + PERIOD]
+        self.ids = [key for key, _ in coded]
+        self.codes = [codes for _, codes in coded]
         size = np.array([c.size for c in self.codes], np.int64)
         self.budget = np.minimum((edit_share * size).astype(np.int64), (size - Q) // Q)
         self.bound = size - Q + 1 - Q * self.budget
         self.width = self.budget + 1
         self.size = size
         grams = [gram_hashes(c) for c in self.codes]
-        item = np.repeat(np.arange(len(items)), [g.size for g in grams])
-        at = np.concatenate([np.arange(g.size) for g in grams])
-        hashes = np.concatenate(grams)
+        sizes = np.array([g.size for g in grams], np.int64)
+        item = np.repeat(np.arange(len(grams)), sizes)
+        at = np.arange(item.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        hashes = np.concatenate([np.zeros(0, np.uint32), *grams])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.at = hashes[order], item[order], at[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
@@ -215,7 +235,9 @@ def benchmark_matches(benchmark: DataFrame, edit_share: float = 0.06) -> Column:
     it but for case, blanks and edits of at most ``edit_share`` of its length, or where
     parts of 25 characters or more, each as equal, hold at least half of it close
     together.  Then ``edits`` also counts its characters outside the parts, and ``start``
-    and ``end`` enclose them.  Items shorter than 25 characters are not looked for.
+    and ``end`` enclose them.  Immediate repeats of up to eight characters, as in
+    separators, count once.  Items shorter than 25 characters, and those of hardly
+    more than blanks or one repeated pattern, are not looked for.
     Null and empty texts hold none.
     """
     item_type = dict(benchmark.dtypes)["item_id"]

@@ -76,7 +76,7 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     texts = {1: f"{first}\nshort line", 2: f"own {far}\n{first}\nshort line", 3: f"\n{near}\n", 4: None, 5: "", 6: f"{first}\n{first}"}
     docs = spark.createDataFrame([(k, t, k) for k, t in texts.items()], "doc_id long, text string, line int")
     kept = {row.doc_id: row.text for row in line_dedup.remove_repeated_lines(docs).collect()}
-    assert kept == {1: texts[1], 2: f"own {far}\nshort line", 3: "\n", 4: None, 5: "", 6: ""}
+    assert kept == {1: texts[1], 2: f"own {far}", 3: "\n", 4: None, 5: "", 6: ""}
     assert line_dedup.remove_repeated_lines(docs.limit(0)).collect() == []
 
 
@@ -87,7 +87,7 @@ def test_repeated_lines_without_spaces_go(spark):
     texts = {1: f"{tabs}\n{script}\n短い行\n{wide} x", 2: f"{tabs}\n{script}\n短い行\n{other}\n{wide}\tx", 3: f"{tabs.replace(chr(9), ' ')}\nend"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     kept = {row.doc_id: row.text for row in line_dedup.remove_repeated_lines(docs).collect()}
-    assert kept == {1: texts[1], 2: f"短い行\n{other}", 3: "end"}
+    assert kept == {1: texts[1], 2: other, 3: "end"}
 
 
 def test_lines_of_a_large_family_go_as_comparing_all_pairs_says(spark):
@@ -116,6 +116,18 @@ def test_leaks_are_found_despite_edits(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_beside_long_separators_are_found(spark):
+    draw = random.Random(21)
+    said = {k: (" ".join(words(draw, 12)), " ".join(words(draw, 12))) for k in range(40)}
+    items = [(k, f"{a}\n{'-' * 80}\n{b}") for k, (a, b) in said.items()] + [(90, "-" * 80), (91, "=-" * 40)]
+    rule = "-" * 100_000
+    texts = {1: rule, 2: f"{rule}\n{items[3][1]}\n{rule}", 3: "| --- " * 20_000, 4: "=-" * 50_000, 5: f"{said[5][0]}\n{rule}\n{said[5][1]}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {(row.doc_id, row.item_id): row for row in decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert set(rows) == {(2, 3), (5, 5)}
+    assert texts[2][rows[2, 3].start : rows[2, 3].end] == items[3][1] and rows[2, 3].edits == 0
+
+
 def test_leaks_are_found_in_part(spark):
     draw = random.Random(12)
     lines = {k: [" ".join(words(draw, 12)) for _ in range(3)] for k in range(4)}
