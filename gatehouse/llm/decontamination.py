@@ -52,7 +52,7 @@ def normal_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
 def without_repeats(codes: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both arrays without the characters that end a q-gram equal to one that began up to ``PERIOD`` characters before.
 
-    A row of dashes shrinks to thirteen characters or fewer, words and numbers stay.
+    A row of dashes shrinks to twelve characters, words and numbers stay.
     """
     again = np.zeros(codes.size, bool)
     grams = gram_hashes(codes)
