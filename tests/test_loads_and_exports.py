@@ -94,6 +94,18 @@ def test_verified_export_returns_both_formats_and_reports_a_lost_value(spark, sc
         exports.export_and_verify(null_mark, os.path.join(scratch_dir, "null_mark"))
 
 
+def test_checksum_tells_tables_apart_without_moving_rows(spark):
+    schema = "a string, b string, price double, at timestamp"
+    at = datetime(2026, 3, 1, 12, 0, 0, 123456)
+    rows = [("x", None, 0.1, at), ("", "x", None, None), ("x", None, 0.1, at)]
+    of = lambda changed: exports.checksum(spark.createDataFrame(changed, schema))
+    same = of(rows)
+    assert of(rows[::-1]) == same
+    others = [(None, "x", 0.1, at), ("x", "", 0.1, at), ("x", None, 0.1 + 3e-17, at), ("x", None, 0.1, at.replace(microsecond=123457))]
+    assert all(of([*rows[:2], row]) != same for row in others)
+    assert of([*rows[:2], rows[1]]) != same and of(rows[:2]) != same
+
+
 def test_active_recipients_of_a_group(spark):
     # Made-up report recipients.
     schema = "email string, display_name string, group_name string, is_active boolean"
