@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.texts import BLANKS, few, stored
+from gatehouse.llm.texts import few, stored
 
 #: Buckets in which tokens are counted by hash, to tell common ones from rare ones.
 BUCKETS = 1 << 16
@@ -27,8 +27,9 @@ NEAREST = 3
 
 def lines_of(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for lines without words."""
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "said"))
-    each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", BLANKS), ""), lambda w: F.xxhash64(w)).alias("word"))
+    spaced = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")  # once for each text; splitting at one character is faster
+    lines = docs.select("doc_id", F.posexplode_outer(F.split(spaced, "\n")).alias("line", "said"))
+    each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", " "), ""), lambda w: F.xxhash64(w)).alias("word"))
     compared = each.where(F.size("word") > 0)
     whole = F.when(F.size("word") < words, F.array(F.xxhash64("word")))
     longer = compared.select("doc_id", "line", F.col("word").alias("token"), F.size("word").alias("n"), whole.alias("whole"))

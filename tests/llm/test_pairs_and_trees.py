@@ -90,6 +90,14 @@ def test_repeated_lines_without_spaces_go(spark):
     assert kept == {1: texts[1], 2: other, 3: "end"}
 
 
+def test_words_of_a_line_stand_between_any_blanks(spark):
+    texts = ["a\tb  c\x0b\x0cd e f\r\n \t\ng", " a b c d e f\n\ng "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = line_dedup.lines_of(docs, 5).orderBy("doc_id", "line").collect()
+    mixed, plain = ([row.hashes for row in lines if row.doc_id == k] for k in range(2))
+    assert mixed[0] == plain[0] and mixed[-1] == plain[-1] and len(plain[0]) == 2
+
+
 def test_lines_of_a_large_family_go_as_comparing_all_pairs_says(spark):
     draw = random.Random(5)
     base = words(draw, 70)
