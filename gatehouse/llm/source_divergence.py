@@ -25,8 +25,8 @@ TOP_TERMS = 10
 #: Frequencies are whole numbers out of this many.
 SCALE = 1_000_000_000
 
-#: Distinct terms that a task gathers before it hands on their counts.
-GATHERED_TERMS = 500_000
+#: Distinct terms that a task gathers before it hands on their counts; each takes some 400 bytes of its memory.
+GATHERED_TERMS = 200_000
 #: Rows of counts that are compared in one task.
 BUCKET_ROWS = 500_000
 #: Frequencies, by term and source, that are compared at once.
@@ -51,14 +51,17 @@ def partial_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counted.clear()
         return pd.DataFrame(rows, columns=[*GROUP, "term", "n", "documents"])
 
+    distinct = 0
     for frame in frames:
         for lang, source, text in zip(*(frame[name] for name in (*GROUP, "text"))):
             total, present = counted[lang, source]
-            terms = terms_of(text)
+            terms, known = terms_of(text), len(total)
             total.update(terms)
             present.update(set(terms))
-        if sum(len(total) for total, _ in counted.values()) > GATHERED_TERMS:
-            yield gathered()
+            distinct += len(total) - known
+            if distinct > GATHERED_TERMS:  # a frame of many texts may hold far more terms than that
+                yield gathered()
+                distinct = 0
     yield gathered()
 
 

@@ -9,8 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from gatehouse.llm import source_divergence
 from gatehouse.llm.source_divergence import divergence
 from gatehouse.llm.token_alignment import alignment_strength, common_ends
 from gatehouse.llm.vector_search import nearest
@@ -164,3 +166,13 @@ def test_source_differences_equal_plain_counts(spark):
     table = spark.createDataFrame([(*d, 1) for d in docs], "text string, lang string, source string, term int")
     assert rows_of(divergence(table, min_documents=10, k=3)) == plain_divergence(docs, 10, 3)
     assert divergence(table.where("false")).count() == 0
+
+
+def test_counts_of_one_large_frame_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(source_divergence, "GATHERED_TERMS", 50)
+    letters = "abcdefghij"
+    texts = [f"{a}{b} {b}{a} all" for a in letters for b in letters]
+    parts = list(source_divergence.partial_counts(iter([pd.DataFrame({"lang": "en", "source": "web", "text": texts})])))
+    assert len(parts) > 1 and max(map(len, parts)) <= 53
+    summed = pd.concat(parts).groupby("term")[["n", "documents"]].sum()
+    assert tuple(summed.loc["all"]) == (100, 100) and tuple(summed.loc["ab"]) == (2, 2) and tuple(summed.loc["aa"]) == (2, 1)
