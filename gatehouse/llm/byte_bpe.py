@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from gatehouse.llm.token_counts import SPLIT
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 1_024
+#: Short texts whose ids a task holds at once.
+ROWS_AT_ONCE = 500
 
 
 class Codec:
@@ -80,6 +83,14 @@ def joined(codec: Codec, parts: list) -> bytes:
     return b"".join(ids)
 
 
+def whole_texts(codec: Codec, batch: pa.RecordBatch, rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of a batch of texts, a few rows at a time: only these are Python strings."""
+    for start in range(0, batch.num_rows, rows):
+        part = batch.slice(start, rows)
+        ids = pa.array([codec.encode(text) for text in part.column("text").to_pylist()], pa.binary())
+        yield pa.record_batch([part.column("doc_id"), ids], names=["doc_id", "ids"])
+
+
 def encode(docs: DataFrame, ranks: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
     """Token ids of every text by the rank file at ``ranks``: ``doc_id`` and ``ids``.
 
@@ -91,10 +102,16 @@ def encode(docs: DataFrame, ranks: str, chunk: int = CHUNK_CHARS, overlap: int =
     """
     with open(ranks, "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    whole = text_function(lambda: list_of(Codec(vocabulary.value).encode), "binary")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
+    id_type = dict(texts.dtypes)["doc_id"]
     is_long = F.length("text") > chunk + overlap
-    short = texts.where(~is_long).select("doc_id", whole("text").alias("ids"))
+
+    def encoded_whole(batches):
+        codec = Codec(vocabulary.value)
+        for batch in batches:
+            yield from whole_texts(codec, batch)
+
+    short = texts.where(~is_long).mapInArrow(encoded_whole, f"doc_id {id_type}, ids binary")
 
     def chunks_encoded(frames):
         codec = Codec(vocabulary.value)
@@ -106,7 +123,6 @@ def encode(docs: DataFrame, ranks: str, chunk: int = CHUNK_CHARS, overlap: int =
             parts = pd.DataFrame(rows, columns=["ids", "open", "closes"])
             yield pd.concat([frame[["doc_id", "text_key", "chunk"]].reset_index(drop=True), parts], axis=1)
 
-    id_type = dict(texts.dtypes)["doc_id"]
     pieces = (
         texts.where(is_long)
         .select("doc_id", F.xxhash64("text").alias("text_key"), F.expr(f"regexp_extract_all(text, '(?s).{{1,{chunk}}}', 0)").alias("cut"))

@@ -61,18 +61,17 @@ def text_function(make: Callable[[], Callable[[list[str]], object]], returns: Da
 
     ``make`` runs once in each Python worker and returns the function that maps
     a list of texts to a list of results (or to a frame, for a struct).  Texts
-    are handed over in slices of about four million characters, so memory
-    doesn't depend on how many rows an Arrow batch holds.
+    are handed over in slices of about four million characters, and the results
+    of a slice are passed on before the next one is taken, so a worker never
+    holds the results of a whole Arrow batch.
     """
 
     def batches(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         apply = make()
         for column in columns:
-            parts = [apply(part) for part in slices(column.tolist())]
-            if parts and isinstance(parts[0], pd.DataFrame):
-                yield pd.concat(parts, ignore_index=True)
-            else:
-                yield pd.Series([x for part in parts for x in part], dtype=object if not parts else None)
+            for part in slices(column.tolist()):
+                results = apply(part)
+                yield results if isinstance(results, pd.DataFrame) else pd.Series(list(results))
 
     def frames(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield from batches(columns)

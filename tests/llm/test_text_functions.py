@@ -10,6 +10,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from gatehouse.llm import byte_bpe, language, quality, secrets, token_counts
-from gatehouse.llm.texts import tokenizer_file
+from gatehouse.llm.texts import text_function, tokenizer_file
 
 #: Made-up texts with odd white space, contractions, scripts, runs and special strings.
 TEXTS = [
@@ -76,6 +78,24 @@ def test_chunked_encoding_equals_whole_encoding(docs, chunk, overlap):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_short_texts_are_encoded_a_few_at_a_time():
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        codec = byte_bpe.Codec(file.read())
+    texts = [text or "" for text in TEXTS]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(byte_bpe.whole_texts(codec, batch, rows=4))
+    assert max(part.num_rows for part in parts) == 4
+    assert [row for part in parts for row in part["ids"].to_pylist()] == [codec.encode(text) for text in texts]
+
+
+def test_results_are_passed_on_before_more_texts_are_taken():
+    taken = []
+    lengths = text_function(lambda: lambda texts: taken.append(len(texts)) or [len(t) for t in texts], "long")
+    results = lengths.func(iter([pd.Series(["x" * 3_000_000] * 3)]))
+    assert next(results).tolist() == [3_000_000] and taken == [1]
+    assert [n for part in results for n in part] == [3_000_000] * 2
+
+
 def der(tag: int, content: bytes) -> bytes:
     size = len(content)
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + content
