@@ -64,11 +64,16 @@ def by_rarity(hashes: Column, levels: Column) -> Column:
     return F.sort_array(F.transform(hashes, key))
 
 
-def tokens_of(ids: DataFrame, docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
-    """``id`` and all token ``hashes`` of the given lines, read again from the documents that hold them."""
+def tokens_of(ids: DataFrame, docs: DataFrame, places: DataFrame, words: int, versions: bool) -> DataFrame:
+    """``id`` and all token ``hashes`` of the given lines, read again from the documents that hold them.
+
+    A place is one line unless documents have ``versions``, rows that share a ``doc_id``: only then are the
+    tokens shuffled to keep one row for each line.
+    """
     wanted = stored(ids.join(places, "id"), "wanted-lines")
     texts = docs.select("doc_id", "text").join(few(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    return stored(lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes").dropDuplicates(["id"]), "line-tokens")
+    tokens = lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes")
+    return stored(tokens.dropDuplicates(["id"]) if versions else tokens, "line-tokens")
 
 
 def matching(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -100,12 +105,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     )
     places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("id", "place.*")
     places = stored(places, "places")
+    versions = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     first = stored(first_candidates(shared, percent), "line-pairs")
     ids = first.select(F.col("earlier").alias("id")).union(first.select("later")).distinct()
-    removed = stored(matching(first, tokens_of(ids, docs, places, words), percent), "removed")
+    removed = stored(matching(first, tokens_of(ids, docs, places, words, versions), percent), "removed")
     still_open = stored(shared.join(removed, "id", "left_anti").select("key").distinct(), "open-keys")
     shared = stored(shared.join(still_open, "key", "left_semi"), "open-postings")
-    tokens = tokens_of(shared.select("id").distinct(), docs, places, words)
+    tokens = tokens_of(shared.select("id").distinct(), docs, places, words, versions)
     rest = matching(stored(others(shared.join(bitmaps(tokens), "id"), removed, percent), "line-pairs"), tokens, percent)
     removed = removed.union(rest).distinct().withColumn("matched", F.lit(True))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm import decontamination, exact_dedup, line_dedup, ngram_join, reply_trees
 from gatehouse.llm.components import connected_components
+from gatehouse.llm.texts import stored
 
 
 def words(draw: random.Random, n: int) -> list[str]:
@@ -98,6 +99,22 @@ def test_words_of_a_line_stand_between_any_blanks(spark):
     assert mixed[0] == plain[0] and mixed[-1] == plain[-1] and len(plain[0]) == 2
 
 
+def test_tokens_of_lines_are_shuffled_only_for_documents_in_several_versions(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.extend([df._jdf.queryExecution().optimizedPlan().toString()] if name == "line-tokens" else [])
+        return stored(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    line = words(random.Random(3), 40)
+    docs = spark.createDataFrame([(1, " ".join(line)), (2, " ".join([*line, "end"]))], "doc_id long, text string")
+    for table, moved in ((docs, False), (docs.union(docs), True)):
+        plans.clear()
+        assert {row.text for row in line_dedup.remove_repeated_lines(table).where("doc_id = 2").collect()} == {""}
+        assert plans and all(("first(hashes" in plan) == moved for plan in plans)
+
+
 def test_lines_of_a_large_family_go_as_comparing_all_pairs_says(spark):
     draw = random.Random(5)
     base = words(draw, 70)
