@@ -25,54 +25,71 @@ BITMAP_PARTS = 4
 NEAREST = 3
 
 
-def lines_of(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and ``hashes`` of its distinct word sequences; none for lines without words."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (its number from 0) and ``said``, its text with spaces as the only blanks."""
     spaced = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")  # once for each text; splitting at one character is faster
-    lines = docs.select("doc_id", F.posexplode_outer(F.split(spaced, "\n")).alias("line", "said"))
-    each = lines.select("doc_id", "line", F.transform(F.array_remove(F.split("said", " "), ""), lambda w: F.xxhash64(w)).alias("word"))
-    compared = each.where(F.size("word") > 0)
-    whole = F.when(F.size("word") < words, F.array(F.xxhash64("word")))
-    longer = compared.select("doc_id", "line", F.col("word").alias("token"), F.size("word").alias("n"), whole.alias("whole"))
-    length = 1
-    while length < words:  # two sequences that meet or overlap make a longer one
-        step, bits = min(length, words - length), 2 * length + 3
-        mixed = F.zip_with("token", F.slice("token", step + 1, F.col("n")), lambda a, b: F.shiftleft(a, bits).bitwiseXOR(b))
-        longer = longer.select("doc_id", "line", mixed.alias("token"), "n", "whole")
-        length += step
-    sequences = F.array_distinct(F.slice("token", 1, F.greatest(F.col("n") - (words - 1), F.lit(0))))
-    return longer.select("doc_id", "line", F.coalesce("whole", sequences).alias("hashes"))
+    return docs.select("doc_id", F.posexplode_outer(F.split(spaced, "\n")).alias("line", "said"))
+
+
+def hashed_words(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``word``, the hashes of their words, in place of ``said``; none for lines without words."""
+    word = F.transform(F.array_remove(F.split("said", " "), ""), lambda w: F.xxhash64(w)).alias("word")
+    # A condition on the words would be checked below this step, which would split and hash every line twice.
+    return lines.where(F.trim("said") != "").select(*[c for c in lines.columns if c != "said"], word)
+
+
+def starts(words: int) -> Column:
+    """Where the sequences of a line start; a shorter line is one sequence."""
+    return F.sequence(F.lit(0), F.greatest(F.size("word") - words, F.lit(0)))
+
+
+def token_at(start: Column, words: int) -> Column:
+    """Hash of the sequence that starts there; words beyond the end are null and don't count."""
+    return F.xxhash64(F.get("word", start), *[F.get("word", start + k) for k in range(1, words)])
+
+
+def with_tokens(lines: DataFrame, words: int) -> DataFrame:
+    """``lines`` with the ``hashes`` of their distinct word sequences in place of ``said``."""
+    hashes = F.array_distinct(F.transform(starts(words), lambda start: token_at(start, words))).alias("hashes")
+    return hashed_words(lines).select(*[c for c in lines.columns if c != "said"], hashes)
+
+
+def lines_of(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``line`` and ``hashes`` of all lines that have words."""
+    return with_tokens(split_lines(docs), words)
 
 
 def mixed_bits(hashes: Column, count: int) -> Column:
-    """A number below ``count``, a power of two, from the bits of a token's hash that depend on all its words."""
-    return F.shiftright(hashes, 40).bitwiseAND(count - 1).cast("int")
+    """A number below ``count``, a power of two, from the last bits of a token's hash."""
+    return hashes.bitwiseAND(count - 1).cast("int")
 
 
-def commonness(lines: DataFrame) -> Column:
-    """An array literal: for each bucket of token hashes, the binary logarithm of its number of tokens."""
+def commonness(docs: DataFrame, words: int) -> Column:
+    """An array literal: for each bucket of token hashes, the binary logarithm of its number of tokens, as the first byte of a key."""
+    each = hashed_words(split_lines(docs)).select("word", F.explode_outer(starts(words)).alias("start"))
     counts = (
-        lines.select(F.explode_outer("hashes").alias("hash")).groupBy(mixed_bits(F.col("hash"), BUCKETS).alias("bucket"))
+        each.groupBy(mixed_bits(token_at(F.col("start"), words), BUCKETS).alias("bucket"))
         .agg(F.ceil(F.log2(F.count("*") + 1)).alias("level")).collect()
     )
     levels = dict(map(tuple, counts))
-    return F.split(F.lit(",".join(str(levels.get(k, 0)) for k in range(BUCKETS))), ",").cast("array<bigint>")
+    return F.split(F.lit(",".join(str(levels.get(k, 0) << 56) for k in range(BUCKETS))), ",").cast("array<bigint>")
 
 
 def by_rarity(hashes: Column, levels: Column) -> Column:
     """Token keys in their global order: the level of the token's bucket, then its hash."""
-    key = lambda h: F.shiftleft(F.get(levels, mixed_bits(h, BUCKETS)), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    key = lambda h: F.get(levels, mixed_bits(h, BUCKETS)).bitwiseOR(F.shiftrightunsigned(h, 8))
     return F.sort_array(F.transform(hashes, key))
 
 
 def tokens_of(ids: DataFrame, docs: DataFrame, places: DataFrame, words: int, versions: bool) -> DataFrame:
     """``id`` and all token ``hashes`` of the given lines, read again from the documents that hold them.
 
-    A place is one line unless documents have ``versions``, rows that share a ``doc_id``: only then are the
-    tokens shuffled to keep one row for each line.
+    Only the given lines are split into words.  A place is one line unless documents have ``versions``, rows that
+    share a ``doc_id``: only then are the tokens shuffled to keep one row for each line.
     """
     wanted = stored(ids.join(places, "id"), "wanted-lines")
     texts = docs.select("doc_id", "text").join(few(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    tokens = lines_of(texts, words).join(few(wanted), ["doc_id", "line"]).select("id", "hashes")
+    tokens = with_tokens(split_lines(texts).join(few(wanted), ["doc_id", "line"]), words).select("id", "hashes")
     return stored(tokens.dropDuplicates(["id"]) if versions else tokens, "line-tokens")
 
 
@@ -87,7 +104,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 
     Only documents with such lines appear; see :func:`remove_repeated_lines`.
     """
-    levels = commonness(lines_of(docs, words))
+    levels = commonness(docs, words)
     size = F.size("hashes")
     lines = stored(
         lines_of(docs, words)
@@ -106,13 +123,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
     places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("id", "place.*")
     places = stored(places, "places")
     versions = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    first = stored(first_candidates(shared, percent), "line-pairs")
-    ids = first.select(F.col("earlier").alias("id")).union(first.select("later")).distinct()
-    removed = stored(matching(first, tokens_of(ids, docs, places, words, versions), percent), "removed")
+    tokens = tokens_of(shared.select("id").distinct(), docs, places, words, versions)
+    removed = stored(matching(stored(first_candidates(shared, percent), "line-pairs"), tokens, percent), "removed")
     still_open = stored(shared.join(removed, "id", "left_anti").select("key").distinct(), "open-keys")
     shared = stored(shared.join(still_open, "key", "left_semi"), "open-postings")
-    tokens = tokens_of(shared.select("id").distinct(), docs, places, words, versions)
-    rest = matching(stored(others(shared.join(bitmaps(tokens), "id"), removed, percent), "line-pairs"), tokens, percent)
+    bits = stored(bitmaps(tokens.join(shared, "id", "left_semi")), "line-bitmaps")
+    rest = matching(stored(others(shared.join(bits, "id"), removed, percent), "line-pairs"), tokens, percent)
     removed = removed.union(rest).distinct().withColumn("matched", F.lit(True))
     return (
         lines.select("doc_id", "line", "id")
@@ -147,14 +163,11 @@ def first_candidates(shared: DataFrame, percent: int) -> DataFrame:
 
 def bitmaps(tokens: DataFrame) -> DataFrame:
     """``id`` and ``bits``: each token flips one of the bits, so sets differ in at least as many tokens as bits."""
-    none = F.lit(0).cast("long")
-
-    def part(k: int) -> Column:
-        place = lambda h: mixed_bits(h, 64 * BITMAP_PARTS) - 64 * k
-        bit = lambda h: F.when(place(h).between(0, 63), F.call_function("shiftleft", F.lit(1).cast("long"), place(h))).otherwise(none)
-        return F.aggregate("hashes", none, lambda bits, h: bits.bitwiseXOR(bit(h)))
-
-    return tokens.select("id", F.struct(*[part(k).alias(f"part{k}") for k in range(BITMAP_PARTS)]).alias("bits"))
+    place = mixed_bits(F.col("hash"), 64 * BITMAP_PARTS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    parts = [F.bit_xor(F.when(F.floor(place / 64) == k, bit).otherwise(0)).alias(f"part{k}") for k in range(BITMAP_PARTS)]
+    each = tokens.select("id", F.explode_outer("hashes").alias("hash"))
+    return each.groupBy("id").agg(*parts).select("id", F.struct(*[f"part{k}" for k in range(BITMAP_PARTS)]).alias("bits"))
 
 
 def others(shared: DataFrame, removed: DataFrame, percent: int) -> DataFrame:

@@ -99,6 +99,13 @@ def test_words_of_a_line_stand_between_any_blanks(spark):
     assert mixed[0] == plain[0] and mixed[-1] == plain[-1] and len(plain[0]) == 2
 
 
+def test_lines_are_split_into_words_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, " \t"), (3, None)], "doc_id long, text string")
+    lines = line_dedup.lines_of(docs, 5)
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("array_remove") == 1
+    assert [(row.doc_id, row.line, len(row.hashes)) for row in lines.collect()] == [(1, 0, 2)]
+
+
 def test_tokens_of_lines_are_shuffled_only_for_documents_in_several_versions(spark, monkeypatch):
     plans = []
 
