@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SCALE = 1_000_000_000
 GATHERED_TERMS = 200_000
 #: Rows of counts that are compared in one task.
 BUCKET_ROWS = 500_000
+#: Rows from which the undominated terms are chosen at once; small batches would cost more for each source than for their rows.
+COMPARED_ROWS = 100_000
 #: Frequencies, by term and source, that are compared at once.
 TABLE_CELLS = 1_000_000
 
@@ -68,7 +72,8 @@ def partial_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` and its ``documents``."""
     partial = docs.mapInPandas(partial_counts, "lang string, source string, term string, n long, documents long")
-    return partial.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # Tasks have summed their terms already: summing again before the shuffle takes longer than moving the rows.
+    return partial.repartition(*GROUP, "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def frequency(count: Column, total: Column, terms: Column) -> Column:
@@ -89,7 +94,7 @@ def undominated(rows: pd.DataFrame, k: int, block: int = 1_000) -> pd.DataFrame:
     dominate a term stand before it; if there are ``k``, then ``k`` of them are
     kept themselves, so only kept terms have to be compared.
     """
-    rows = rows.sort_values("term", key=lambda terms: terms.str.encode("utf-8"))
+    rows = rows.iloc[pc.sort_indices(pa.array(rows["term"], pa.string())).to_numpy()]  # Arrow compares strings by their UTF-8
     own, all_of_lang = rows["n"].to_numpy(), rows["lang_n"].to_numpy()
     kept = np.empty(0, np.int64)
     for start in range(0, len(rows), block):
@@ -101,12 +106,24 @@ def undominated(rows: pd.DataFrame, k: int, block: int = 1_000) -> pd.DataFrame:
     return rows.iloc[kept]
 
 
+def gathered_rows(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at least that many, the last one aside."""
+    part: list[pd.DataFrame] = []
+    for frame in frames:
+        part.append(frame)
+        if sum(map(len, part)) >= rows:
+            yield pd.concat(part)
+            part = []
+    if part:
+        yield pd.concat(part)
+
+
 def skyband(k: int):
     """The undominated terms of every source, of the rows that one partition holds."""
 
     def of_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: dict[tuple, pd.DataFrame] = {}
-        for frame in frames:
+        for frame in gathered_rows(frames, COMPARED_ROWS):
             for key, rows in frame.groupby(GROUP):
                 kept[key] = undominated(pd.concat([kept[key], rows]) if key in kept else rows, k)
         yield from kept.values()

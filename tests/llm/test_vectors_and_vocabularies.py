@@ -176,3 +176,11 @@ def test_counts_of_one_large_frame_are_handed_on_in_parts(monkeypatch):
     assert len(parts) > 1 and max(map(len, parts)) <= 53
     summed = pd.concat(parts).groupby("term")[["n", "documents"]].sum()
     assert tuple(summed.loc["all"]) == (100, 100) and tuple(summed.loc["ab"]) == (2, 2) and tuple(summed.loc["aa"]) == (2, 1)
+
+
+def test_undominated_terms_are_chosen_from_many_batches_at_once(monkeypatch):
+    calls, choose = [], source_divergence.undominated
+    monkeypatch.setattr(source_divergence, "undominated", lambda rows, k: calls.append(len(rows)) or choose(rows, k))
+    rows = pd.DataFrame({"lang": "en", "source": ["web", "book"] * 50, "term": [f"t{i:02}" for i in range(100)], "n": range(100, 0, -1), "lang_n": 100})
+    found = pd.concat(source_divergence.skyband(2)(rows[i : i + 10] for i in range(0, 100, 10)))
+    assert calls == [50, 50] and sorted(found["term"]) == ["t00", "t01", "t02", "t03"]
